@@ -25,9 +25,12 @@ the order. The plan keeps that order dependence local:
   (rider, day), then the per-day fragments – a handful per rider and day –
   are chained across days.
 * A one-trip island is admitted outright. Larger islands are replayed in
-  ``seq`` order by a grouped pandas function, keeping the admitted trips of
-  the island sorted by start (they never overlap, so one binary search per
-  request finds any clash).
+  ``seq`` order inside the JVM: the island's trips are collected in ``seq``
+  order and folded with ``aggregate``, carrying the admitted trips. Islands
+  above ``LARGE_ISLAND`` trips, where that quadratic fold would be slow, go
+  to a grouped pandas function that keeps the admitted trips sorted by
+  start (they never overlap, so one binary search per request finds any
+  clash).
 * Requests left out of the replay get their reason afterwards from an
   interval join against the admitted trips of lower ``seq``, keyed by rider
   and calendar day (an admitted trip lasts at most 24 hours, so it touches
@@ -47,11 +50,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.fares import attach_prefix, plain_fare, station_zone_pairs, zone_prefixes
+from farebox.session import cut_lineage
 
 TRIP_COLS = ("seq", "email", "time_start", "time_end", "station_start", "station_end")
 
 
 
+LARGE_ISLAND = 2000
+
 FOLD_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -180,6 +186,44 @@ def _replay_island(pdf: pd.DataFrame) -> pd.DataFrame:
                          "reason": pd.Series(reasons, dtype="object")})
 
 
+_KEPT = "array<struct<s:bigint,e:bigint,ss:bigint,se:bigint>>"
+_OUT = "array<struct<seq:bigint,reason:string>>"
+
+
+def _replay_in_jvm(crowded: DataFrame) -> DataFrame:
+    """Replay islands with an ``aggregate`` fold over their trips in seq order."""
+    trips = F.array_sort(
+        F.collect_list(F.struct(
+            F.col("seq"), F.col("s_us").alias("s"), F.col("e_us").alias("e"),
+            F.col("station_start").alias("ss"), F.col("station_end").alias("se"), F.col("pre"),
+        ))
+    )
+
+    def step(acc: Column, x: Column) -> Column:
+        clash = F.coalesce(F.exists(acc["kept"], lambda t: (t["s"] < x["e"]) & (t["e"] > x["s"])), F.lit(False))
+        same = F.coalesce(
+            F.exists(
+                acc["kept"],
+                lambda t: (t["s"] == x["s"]) & (t["e"] == x["e"]) & (t["ss"] == x["ss"]) & (t["se"] == x["se"]),
+            ),
+            F.lit(False),
+        )
+        admit = x["pre"] | ~clash
+        reason = F.when(same, F.lit("duplicate")).when(clash, F.lit("overlap"))
+        kept = F.when(
+            admit,
+            F.concat(acc["kept"], F.array(F.struct(x["s"].alias("s"), x["e"].alias("e"), x["ss"].alias("ss"), x["se"].alias("se")))),
+        ).otherwise(acc["kept"])
+        out = F.when(x["pre"], acc["out"]).otherwise(
+            F.concat(acc["out"], F.array(F.struct(x["seq"].alias("seq"), reason.alias("reason"))))
+        )
+        return F.struct(kept.alias("kept"), out.alias("out"))
+
+    start = F.struct(F.array().cast(_KEPT).alias("kept"), F.array().cast(_OUT).alias("out"))
+    folded = crowded.groupBy("email", "island").agg(F.aggregate(trips, start, step).alias("_r"))
+    return folded.select(F.explode("_r.out").alias("_o")).select("_o.seq", "_o.reason")
+
+
 def _day_span(start: Column, end: Column) -> Column:
     return F.sequence(F.to_date(start), F.to_date(end))
 
@@ -229,7 +273,9 @@ def admit_journeys(
     ``admitted_before`` is an earlier trip table whose trips all have a lower
     ``seq`` than every request here.
     """
-    judged = _stateless(requests, riders, stations)
+    # Three reliable checkpoints keep the plan linear: each intermediate is
+    # read by several branches, which would otherwise each recompute it.
+    judged = cut_lineage(_stateless(requests, riders, stations))
     early = judged.where(F.col("_early").isNotNull()).select("seq", F.col("_early").alias("reason"))
     passing = judged.where(F.col("_early").isNull())
     cands = passing.where(F.col("_proper") & F.col("_stations_ok"))
@@ -246,16 +292,22 @@ def admit_journeys(
             .select(*cand_cols, F.lit(True).alias("pre"))
         )
         pool = pool.unionByName(before)
-    islands = _islands(pool)
+    islands = cut_lineage(_islands(pool))
 
     alone = islands.where((F.col("island_size") == 1) & ~F.col("pre")).select(
         "seq", F.lit(None).cast("string").alias("reason")
     )
     crowded = islands.where(F.col("island_size") > 1).select(
-        "email", "island", "seq", "s_us", "e_us", "station_start", "station_end", "pre"
+        "email", "island", "island_size", "seq", "s_us", "e_us", "station_start", "station_end", "pre"
+    )
+    in_jvm = _replay_in_jvm(crowded.where(F.col("island_size") <= LARGE_ISLAND))
+    in_python = (
+        crowded.where(F.col("island_size") > LARGE_ISLAND)
+        .groupBy("email", "island")
+        .applyInPandas(_replay_island, FOLD_SCHEMA)
+        .select("seq", "reason")
     )
-    replayed = crowded.groupBy("email", "island").applyInPandas(_replay_island, FOLD_SCHEMA)
-    decided = alone.unionByName(replayed.select("seq", "reason"))
+    decided = cut_lineage(alone.unionByName(in_jvm).unionByName(in_python))
 
     admitted_new = cands.join(decided.where(F.col("reason").isNull()).select("seq"), "seq", "left_semi")
     admitted = admitted_new.select("seq", "email", "time_start", "time_end", "s_us", "e_us")
