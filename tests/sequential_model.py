@@ -81,3 +81,30 @@ def admit_sequentially(rows, rider_emails, station_ids, admitted=None):
         if reason is None:
             trips.append(r)
     return verdicts, trips
+
+
+def judge_sequentially(rows, rules):
+    """rows: dicts in apply order. rules: ("check", reason, fn(row) -> bool|None)
+    or ("key", reason, fn(row) -> tuple|None). Returns a list of reasons."""
+    taken = {reason: set() for kind, reason, _ in rules if kind == "key"}
+    out = []
+    for r in rows:
+        reason = None
+        for kind, name, fn in rules:
+            if kind == "check":
+                if fn(r) is True:
+                    reason = name
+                    break
+            else:
+                k = fn(r)
+                if k is not None and None not in k and k in taken[name]:
+                    reason = name
+                    break
+        if reason is None:
+            for kind, name, fn in rules:
+                if kind == "key":
+                    k = fn(r)
+                    if k is not None and None not in k:
+                        taken[name].add(k)
+        out.append(reason)
+    return out
