@@ -100,24 +100,13 @@ def billing_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
     return backfill_bills(spark, t, trips, work, as_of=as_of).orderBy("id")
 
 
-def add_bill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
-             out_dir: str | None = None) -> DataFrame:
-    """Single-bill requests: one per rider-month seen in the feed.
-
-    Requests are the distinct (email, year, month of the trip start) of feed
-    rows with an email, numbered in (year, month, email byte) order.
-    """
+def bill_requests_job(spark: SparkSession, tables_dir: str, requests: DataFrame, as_of: dt.date = AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    """Judge single-bill requests (seq, email, year, month) on an empty bill
+    table; writes the verdicts and the bills made."""
     t = tables_of(spark, tables_dir, *BILLING_TABLES)
     work = out_folder(spark, "add_bill", out_dir)
     _, trips = admit_feed(spark, t, work)
-    asked = (
-        t["journey"].where(F.col("email").isNotNull())
-        .select("email", F.year("time_start").alias("year"), F.month("time_start").alias("month"))
-        .distinct()
-    )
-    requests = consecutive_ids(
-        asked, [F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), F.col("email")], 1, "seq"
-    )
     requests = write_read(requests, f"{work}/requests")
     amounts = _amounts(t, trips, None, as_of)
     judged = write_read(B.bill_requests(requests, amounts, t["rider"], _empty_bills(spark), as_of), f"{work}/verdicts")
@@ -129,36 +118,28 @@ def add_bill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
 
 
 def settle_payments(spark: SparkSession, t: dict[str, DataFrame], trips: DataFrame, bills: DataFrame,
-                    work: str, as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Pay October and November 2024 for every rider row (two requests each)."""
-    riders = t["rider"].select("id", "email")
-    requests = riders.select(
-        (F.col("id") * 2).alias("seq"), "email", F.lit(2024).alias("year"), F.lit(10).alias("month")
-    ).unionByName(
-        riders.select((F.col("id") * 2 + 1).alias("seq"), "email", F.lit(2024).alias("year"), F.lit(11).alias("month"))
-    )
-    amounts = _amounts(t, trips, [(2024, 10), (2024, 11)], as_of)
+                    requests: DataFrame, work: str, as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Apply payment requests (seq, email, year, month); returns (verdicts, bill table)."""
+    months = [(r.year, r.month) for r in requests.select("year", "month").distinct().collect()]
+    amounts = _amounts(t, trips, months, as_of)
     verdicts, new_bills = B.pay_requests(requests, amounts, t["rider"], bills, as_of)
     verdicts = write_read(verdicts, f"{work}/payment_verdicts")
     new_bills = _write_bills(new_bills, f"{work}/bill_paid")
     return verdicts, new_bills
 
 
-def _settled(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> tuple[dict, DataFrame, DataFrame]:
+def backfill_and_settle(spark: SparkSession, tables_dir: str, requests_of, name: str,
+                        out_dir: str | None = None) -> tuple[dict, DataFrame, DataFrame]:
+    """Admit the feed, run the backfill, then apply the payment requests made
+    by ``requests_of(tables)``; returns (tables, verdicts, bill table)."""
     t = tables_of(spark, tables_dir, *BILLING_TABLES)
     work = out_folder(spark, name, out_dir)
     _, trips = admit_feed(spark, t, work)
     backfilled = backfill_bills(spark, t, trips, work)
-    verdicts, bills = settle_payments(spark, t, trips, backfilled, work)
+    verdicts, bills = settle_payments(spark, t, trips, backfilled, requests_of(t), work)
     return t, verdicts, bills
 
 
-def bill_payment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Payment of October and November 2024 for every rider, after the backfill."""
-    _, verdicts, _ = _settled(spark, tables_dir, "bill_payment", out_dir)
-    return verdicts.orderBy("seq")
-
-
 def _holders(t: dict[str, DataFrame], bills: DataFrame) -> DataFrame:
     people = t["rider"].select("email", "lastname", "firstname").where(F.col("email").isNotNull())
     return bills.join(people, "email").select(
@@ -166,28 +147,21 @@ def _holders(t: dict[str, DataFrame], bills: DataFrame) -> DataFrame:
     )
 
 
-def view_all_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def all_bills_report(t: dict[str, DataFrame], bills: DataFrame) -> DataFrame:
     """Every bill with its holder's name, by bill number."""
-    t, _, bills = _settled(spark, tables_dir, "view_all_bills", out_dir)
     return _holders(t, bills).drop("status").orderBy("bill_number")
 
 
-def view_current_non_paid_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def non_paid_bills_report(t: dict[str, DataFrame], bills: DataFrame) -> DataFrame:
     """Bills not yet paid (status NULL or not exactly ``paid``), any month."""
-    t, _, bills = _settled(spark, tables_dir, "view_current_non_paid_bills", out_dir)
     unpaid = bills.where(~F.col("status").eqNullSafe("paid"))
     return _holders(t, unpaid).drop("status").orderBy(french("lastname"), french("firstname"), "bill_number")
 
 
 def bills_per_month(bills: DataFrame) -> DataFrame:
+    """Number and total of bills per month, paid or not."""
     return (
         bills.groupBy("year", "month")
         .agg(F.count("id").alias("bill"), F.sum("total_amount").cast("decimal(20,2)").alias("total"))
         .orderBy("year", "month")
     )
-
-
-def view_bill_per_month(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number and total of bills per month, paid or not."""
-    _, _, bills = _settled(spark, tables_dir, "view_bill_per_month", out_dir)
-    return bills_per_month(bills)

@@ -108,3 +108,36 @@ def judge_sequentially(rows, rules):
                         taken[name].add(k)
         out.append(reason)
     return out
+
+
+def rename_sequentially(requests, employees, rider_emails, journey_emails):
+    """requests: (seq, login, new) in any order; employees: {login: email};
+    rider_emails: list of rider email values (repeats kept); journey_emails: set.
+
+    Returns {seq: (ok, reason, email_after)} and the final employee emails.
+    """
+    from collections import Counter
+
+    riders = Counter(e for e in rider_emails if e is not None)
+    emp = dict(employees)
+    out = {}
+    for seq, login, new in sorted(requests):
+        if login not in emp:
+            out[seq] = (False, "unknown_login", None)
+            continue
+        old = emp[login]
+        if new is not None and riders.get(new, 0) > 0:
+            out[seq] = (False, "email_taken", old)
+            continue
+        if old is None or riders.get(old, 0) == 0:
+            out[seq] = (True, None, old)
+            continue
+        if old in journey_emails:
+            out[seq] = (False, "has_journeys", old)
+            continue
+        riders[new] = riders.get(new, 0) + riders.pop(old)
+        for k, v in emp.items():
+            if v == old:
+                emp[k] = new
+        out[seq] = (True, None, new)
+    return out, emp
