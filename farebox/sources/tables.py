@@ -25,7 +25,12 @@ WALL_CLOCK = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Col:
-    """One declared column: name, Spark type, declared text length and FK."""
+    """One declared column: name, Spark type, declared text length and FK.
+
+    ``not_null`` is the declared constraint (checked by the integrity job);
+    ``required`` marks a column a file must carry although it has no
+    constraint, such as the arrival order of the feed.
+    """
 
     name: str
     dtype: T.DataType
@@ -33,6 +38,7 @@ class Col:
     not_null: bool = False
     references: tuple[str, str] | None = None
     default: object | None = None
+    required: bool = False
 
 
 @dataclass(frozen=True)
@@ -163,7 +169,7 @@ TABLES: dict[str, Table] = {
         Table(
             "journey",
             (
-                Col("seq", LONG, not_null=True),
+                Col("seq", LONG, required=True),
                 Col("email", STRING, 128, references=("rider", "email")),
                 Col("time_start", WALL_CLOCK),
                 Col("time_end", WALL_CLOCK),
@@ -202,7 +208,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     extra = sorted(set(found) - set(declared))
     wrong = sorted(n for n, t in found.items() if n in declared and t != declared[n].dtype)
     missing = [c for c in table.columns if c.name not in found]
-    required_missing = [c.name for c in missing if c.not_null]
+    required_missing = [c.name for c in missing if c.not_null or c.required]
     if extra or wrong or required_missing:
         detail = []
         if extra:
