@@ -60,3 +60,9 @@ def write_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return written_partitions(spark, f"{work}/tables", list(TABLE_NAMES)).orderBy(
         "table", F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()
     )
+
+
+# Reference SQL (DuckDB) for the row counts of the twelve tables.
+LOAD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*)::BIGINT AS rows FROM {name}" for name in TABLE_NAMES
+)

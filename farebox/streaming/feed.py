@@ -157,3 +157,11 @@ def station_daily_entries_stream(spark: SparkSession, tables_dir: str, out_dir:
     """Stream the feed of ``tables_dir`` into running daily departures."""
     state = out_folder(spark, "station_daily_entries_stream", out_dir)
     return daily_entries_stream(spark, tables_dir, state, file_filter="journey.parquet")
+
+
+# Reference SQL (DuckDB) for the final state of the daily entries table.
+STATION_DAILY_ENTRIES_SQL = """
+SELECT station_start AS station, CAST(time_start AS DATE) AS day, count(DISTINCT seq)::BIGINT AS entries
+FROM journey WHERE email IS NOT NULL AND station_start IS NOT NULL
+GROUP BY 1, 2
+"""
