@@ -39,6 +39,9 @@ def admit_sequentially(rows, rider_emails, station_ids, admitted=None):
     Returns {seq: (ok, reason)} and the list of admitted rows.
     """
     trips = list(admitted or [])
+    by_rider: dict = {}
+    for t in trips:
+        by_rider.setdefault(t["email"], []).append(t)
     verdicts = {}
     for r in sorted(rows, key=lambda x: x["seq"]):
         s, e = r["time_start"], r["time_end"]
@@ -51,7 +54,7 @@ def admit_sequentially(rows, rider_emails, station_ids, admitted=None):
         elif s is not None and e is not None and e <= s:
             reason = "not_after"
         else:
-            mine = [t for t in trips if t["email"] == email]
+            mine = by_rider.get(email, [])
             dup = any(
                 t["time_start"] == s and t["time_end"] == e and t["station_start"] == r["station_start"]
                 and t["station_end"] == r["station_end"]
@@ -80,6 +83,7 @@ def admit_sequentially(rows, rider_emails, station_ids, admitted=None):
         verdicts[r["seq"]] = (reason is None, reason)
         if reason is None:
             trips.append(r)
+            by_rider.setdefault(email, []).append(r)
     return verdicts, trips
 
 
