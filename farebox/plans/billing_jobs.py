@@ -32,7 +32,7 @@ def _amounts(t: dict[str, DataFrame], trips: DataFrame, months: B.Months | None,
 
 
 def _write_bills(bills: DataFrame, path: str) -> DataFrame:
-    back = write_read(bills.repartition("year", "month"), path, ("year", "month"))
+    back = write_read(bills.hint("rebalance", "year", "month"), path, ("year", "month"))
     return back.select(*B.BILL_COLS)
 
 

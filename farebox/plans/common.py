@@ -35,7 +35,7 @@ def write_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
     """Write admitted trips partitioned by start month; return them without
     the partition columns."""
-    part = with_start_month(trips).repartition(*MONTH_PARTITIONS)
+    part = with_start_month(trips).hint("rebalance", *MONTH_PARTITIONS)
     back = write_read(part, path, MONTH_PARTITIONS)
     return back.select("seq", "email", "time_start", "time_end", "station_start", "station_end")
 

@@ -33,14 +33,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+    """Materialise ``df`` as Parquet in a new folder of the shared checkpoint
+    root and continue from the written files.
 
-    Used between the rounds of iterative operators so that plans do not grow
-    with the number of rounds and a lost executor does not force a recompute
-    of every earlier round.
+    Used where an intermediate result is read by several branches, and
+    between the rounds of iterative operators, so that plans do not grow and
+    a lost executor does not force a recompute of every earlier step. Writing
+    Parquet computes the plan once; ``DataFrame.checkpoint`` on a plan that
+    is not persisted would compute it twice (once for the count, once for
+    the checkpoint files).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/farebox/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(app: str = "farebox", cores: int | str = "*", checkpoint_dir: str | None = None) -> SparkSession:

@@ -46,9 +46,9 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, source_dir: str | N
         raise ValueError("refusing to write tables over the folder they are read from")
     for name, df in tables.items():
         if name == "journey":
-            # Shuffle by the partition columns so each month is written by few tasks.
-            part = with_start_month(df)
-            part = part.repartition(*MONTH_PARTITIONS)
+            # Rebalance on the partition columns: each month goes to few
+            # tasks, and adaptive execution splits a month too large for one.
+            part = with_start_month(df).hint("rebalance", *MONTH_PARTITIONS)
             write_table(part, table_path(out_dir, name), MONTH_PARTITIONS)
         else:
             write_table(df, table_path(out_dir, name))
