@@ -152,20 +152,21 @@ def staff_discounts(contracts: DataFrame, services: DataFrame, as_of: dt.date) -
     )
 
 
-def rider_month_amounts(
+def priced_spans(
     trips: DataFrame,
     riders: DataFrame,
     stations: DataFrame,
     fare_zone: DataFrame,
     subscriptions: DataFrame,
     offers: DataFrame,
-    contracts: DataFrame,
-    services: DataFrame,
     months: Months | None,
-    as_of: dt.date,
-) -> DataFrame:
-    """(email, year, month, total_amount) for every rider-month owing a non-zero
-    or NULL amount. ``trips`` is an admitted trip table."""
+) -> tuple[DataFrame, DataFrame]:
+    """(spans, subscriptions) for the rider-months of ``months``.
+
+    ``spans`` has one row per (email, year, month, lo, hi) with the number of
+    trips ``n``, the fare of one such trip ``trip_fare`` and ``subtotal``;
+    ``subscriptions`` has the billed subscription per rider-month.
+    """
     counts = trip_zone_counts(trips, stations, months)
     subs = (
         month_subscriptions(subscriptions, offers, months)
@@ -194,12 +195,30 @@ def rider_month_amounts(
     le_b = F.when(t.isNotNull() & (t < hi), F.col("t_le_sum")).otherwise(F.col("hi_le_sum"))
     covered = F.when(lo.isNull() | (a > b), F.lit(0)).otherwise(le_b - lt_a)
     fare = F.when(F.col("_sub").isNotNull(), full - covered).otherwise(full)
-    fares = (
-        priced.withColumn("_fare", (fare * F.col("n")).cast(WIDE_MONEY))
-        .groupBy("email", "year", "month")
-        .agg(F.sum("_fare").cast(WIDE_MONEY).alias("fares"))
+    spans = priced.select(
+        "email", "year", "month", "lo", "hi", "n",
+        fare.cast(WIDE_MONEY).alias("trip_fare"),
+        (fare * F.col("n")).cast(WIDE_MONEY).alias("subtotal"),
     )
+    return spans, subs
+
 
+def rider_month_amounts(
+    trips: DataFrame,
+    riders: DataFrame,
+    stations: DataFrame,
+    fare_zone: DataFrame,
+    subscriptions: DataFrame,
+    offers: DataFrame,
+    contracts: DataFrame,
+    services: DataFrame,
+    months: Months | None,
+    as_of: dt.date,
+) -> DataFrame:
+    """(email, year, month, total_amount) for every rider-month owing a non-zero
+    or NULL amount. ``trips`` is an admitted trip table."""
+    spans, subs = priced_spans(trips, riders, stations, fare_zone, subscriptions, offers, months)
+    fares = spans.groupBy("email", "year", "month").agg(F.sum("subtotal").cast(WIDE_MONEY).alias("fares"))
     owed = fares.join(subs, ["email", "year", "month"], "full")
     owed = owed.join(staff_discounts(contracts, services, as_of), "email", "left")
     gross = F.coalesce(F.col("fares"), F.lit(0).cast(WIDE_MONEY)) + F.when(
@@ -212,6 +231,56 @@ def rider_month_amounts(
     return out.select("email", F.col("year").cast("int"), F.col("month").cast("int"), to_money(F.col("net")).alias("total_amount"))
 
 
+def rider_month_statement(
+    trips: DataFrame,
+    riders: DataFrame,
+    stations: DataFrame,
+    fare_zone: DataFrame,
+    subscriptions: DataFrame,
+    offers: DataFrame,
+    contracts: DataFrame,
+    services: DataFrame,
+    months: Months | None,
+    as_of: dt.date,
+) -> DataFrame:
+    """The lines behind each rider-month's bill.
+
+    One ``trips`` line per zone span travelled (lo..hi, trips, fare of one
+    trip, subtotal), one ``subscription`` line with the offer's price, and
+    one ``discount`` line with the staff discount taken off (a negative
+    amount). The lines of a rider-month add up to its bill amount.
+    """
+    spans, subs = priced_spans(trips, riders, stations, fare_zone, subscriptions, offers, months)
+    gross = (
+        spans.groupBy("email", "year", "month").agg(F.sum("subtotal").alias("fares"))
+        .join(subs, ["email", "year", "month"], "full")
+        .select("email", "year", "month",
+                (F.coalesce("fares", F.lit(0)) + F.when(F.col("_sub").isNotNull(), F.col("sub_price"))
+                 .otherwise(F.lit(0))).cast(WIDE_MONEY).alias("gross"))
+    )
+    discounts = gross.join(staff_discounts(contracts, services, as_of), "email").where(F.col("discount") > 0)
+    empty_span = [F.lit(None).cast("long").alias("lo"), F.lit(None).cast("long").alias("hi")]
+    trip_lines = spans.select(
+        "email", "year", "month", F.lit("trips").alias("line"), "lo", "hi",
+        F.col("n").alias("trips"), "trip_fare", F.col("subtotal").alias("amount"),
+    )
+    sub_lines = subs.select(
+        "email", "year", "month", F.lit("subscription").alias("line"), *empty_span,
+        F.lit(None).cast("long").alias("trips"), F.lit(None).cast(WIDE_MONEY).alias("trip_fare"),
+        F.col("sub_price").alias("amount"),
+    )
+    discount_lines = discounts.select(
+        "email", "year", "month", F.lit("discount").alias("line"), *empty_span,
+        F.lit(None).cast("long").alias("trips"), F.lit(None).cast(WIDE_MONEY).alias("trip_fare"),
+        (-F.round(F.col("gross") * F.col("discount") / F.lit(100), 2)).cast(WIDE_MONEY).alias("amount"),
+    )
+    lines = trip_lines.unionByName(sub_lines).unionByName(discount_lines)
+    return lines.select(
+        "email", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "line", "lo", "hi", "trips", "trip_fare", F.col("amount").cast(WIDE_MONEY).alias("amount"),
+    )
+
+
 def bill_run(
     amounts: DataFrame,
     existing_bills: DataFrame,

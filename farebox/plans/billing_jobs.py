@@ -45,6 +45,19 @@ def rider_amounts_for_month(spark: SparkSession, tables_dir: str, year: int = 20
     return _amounts(t, trips, [(year, month)], as_of).orderBy(byte_order("email"))
 
 
+def rider_month_statement(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 11,
+                          as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The priced lines behind each rider's bill for one month."""
+    t = tables_of(spark, tables_dir, *BILLING_TABLES)
+    work = out_folder(spark, "rider_month_statement", out_dir)
+    _, trips = admit_feed(spark, t, work)
+    lines = B.rider_month_statement(
+        trips, t["rider"], t["station"], t["fare_zone"], t["subscription"], t["offer"],
+        t["contract"], t["service"], [(year, month)], as_of,
+    )
+    return lines.orderBy(byte_order("email"), "line", "lo", "hi")
+
+
 def monthly_billing(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 11,
                     as_of: dt.date = AS_OF, bills: DataFrame | None = None,
                     out_dir: str | None = None) -> DataFrame:

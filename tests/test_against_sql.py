@@ -94,6 +94,17 @@ def test_rider_amounts(spark, odd, tmp_path):
     expected = con.execute(B.RIDER_AMOUNTS_SQL.format(year=2024, month=11, first_day="2025-01-01")).fetchall()
     assert _bag(got) == _bag(expected)
 
+    lines = B.rider_month_statement(trips, t["rider"], t["station"], t["fare_zone"], t["subscription"], t["offer"],
+                                    t["contract"], t["service"], [(2024, 11)], dt.date(2025, 1, 15)).collect()
+    totals = {}
+    for r in lines:
+        if r.amount is None:
+            totals[r.email] = None
+        elif totals.get(r.email, 0) is not None:
+            totals[r.email] = totals.get(r.email, Decimal("0")) + r.amount
+    owed = {r.email: r.total_amount for r in got}
+    assert {k: v for k, v in totals.items() if v is None or v != 0} == owed
+
 
 def test_integrity_counts(spark, odd):
     folder, con = odd

@@ -197,3 +197,18 @@ def test_contract_close(spark, net):
     assert {r.seq: r.reason for r in judged.collect()} == {
         1: None, 2: "no_open_contract", 3: "ends_before_start", 4: "several_open"}
     assert table.where(F.col("email") == mail("c")).first().end_contract == dt.date(2024, 12, 31)
+
+
+def test_statement_adds_up_to_the_bill(net):
+    args = (net["journey"], net["rider"], net["station"], net["fare_zone"], net["subscription"], net["offer"],
+            net["contract"], net["service"], [(2024, 1)], AS_OF)
+    lines = B.rider_month_statement(*args).collect()
+    totals = {}
+    for r in lines:
+        totals[r.email] = totals.get(r.email, Decimal("0")) + r.amount
+    bills = {r.email: r.total_amount for r in B.rider_month_amounts(*args).collect()}
+    assert {k: v for k, v in totals.items() if v != 0} == bills
+    b_lines = sorted((r.line, r.lo, r.hi, r.trips, r.trip_fare, r.amount) for r in lines if r.email == mail("b"))
+    assert b_lines == [("subscription", None, None, None, None, Decimal("20.00")),
+                       ("trips", 1, 2, 1, Decimal("0.00"), Decimal("0.00")),
+                       ("trips", 1, 5, 1, Decimal("3.20"), Decimal("3.20"))]
