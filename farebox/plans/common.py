@@ -33,11 +33,12 @@ def write_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
-    """Write admitted trips partitioned by start month; return them without
-    the partition columns."""
+    """Write admitted trips partitioned by start month; return them with the
+    ``year`` / ``month`` partition columns, so a monthly job that filters on
+    them reads only its month's files."""
     part = with_start_month(trips).hint("rebalance", *MONTH_PARTITIONS)
     back = write_read(part, path, MONTH_PARTITIONS)
-    return back.select("seq", "email", "time_start", "time_end", "station_start", "station_end")
+    return back.select("seq", "email", "time_start", "time_end", "station_start", "station_end", *MONTH_PARTITIONS)
 
 
 def admit_feed(spark: SparkSession, tables: dict[str, DataFrame], work: str,
