@@ -63,10 +63,12 @@ def in_months(df: DataFrame, months: Months | None, ts_col: str) -> DataFrame:
         return df.where(ym.isin(keys))
     first = min(months)
     last = max(months)
-    lo = dt.datetime(first[0], first[1], 1)
-    hi = dt.datetime(last[0] + (last[1] == 12), last[1] % 12 + 1, 1)
+    lo = dt.date(first[0], first[1], 1)
+    hi = dt.date(last[0] + (last[1] == 12), last[1] % 12 + 1, 1)
     ts = F.col(ts_col)
-    bounded = df.where((ts >= F.lit(lo).cast(df.schema[ts_col].dataType)) & (ts < F.lit(hi).cast(df.schema[ts_col].dataType)))
+    kind = df.schema[ts_col].dataType.simpleString()
+    # Bounds as zone-free literals of the column's own type.
+    bounded = df.where((ts >= F.lit(lo.isoformat()).cast(kind)) & (ts < F.lit(hi.isoformat()).cast(kind)))
     dated = bounded.withColumn("year", F.year(ts_col)).withColumn("month", F.month(ts_col))
     return dated.where((F.col("year") * 100 + F.col("month")).isin(keys))
 

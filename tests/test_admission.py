@@ -74,3 +74,10 @@ def test_random_feeds(spark, feed):
                                                 "station_end"], r)) for r in rows],
                                      {"r1@example.org", "r2@example.org"}, {1, 2})
     assert got == expected
+
+
+def test_large_island_path(spark, small, monkeypatch):
+    import farebox.operators.journeys as journeys
+
+    monkeypatch.setattr(journeys, "LARGE_ISLAND", 1)
+    _check(spark, small)
