@@ -325,10 +325,6 @@ def admit_journeys(
     return out.withColumn("ok", F.col("reason").isNull()).select(*TRIP_COLS, "ok", "reason")
 
 
-def journey_verdicts(judged: DataFrame) -> DataFrame:
-    return judged.select("seq", "ok", "reason")
-
-
 def admitted_trips(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("ok")).select(*TRIP_COLS)
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from farebox.functions.text import byte_order, french
 from farebox.operators import billing as B
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
-from farebox.functions.ids import consecutive_ids
 
 BILLING_TABLES = ("rider", "journey", "station", "fare_zone", "subscription", "offer", "contract", "service")
 BACKFILL_FIRST = (2023, 1)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.operators.journeys import admit_journeys, admitted_trips, distinct_requests
 from farebox.session import new_work_dir
@@ -55,10 +54,3 @@ def admit_feed(spark: SparkSession, tables: dict[str, DataFrame], work: str,
     trips = write_trip_table(admitted_trips(judged), f"{work}/trip")
     return verdicts, trips
 
-
-def month_start(year: int, month: int) -> dt.datetime:
-    return dt.datetime(year, month, 1)
-
-
-def literal_date(d: dt.date):
-    return F.lit(d)
