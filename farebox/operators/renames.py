@@ -102,7 +102,7 @@ def rename_emails(
     )
     pending = cut_lineage(req.select("seq", "login", "new", "_orig_email", may_change.alias("_may_change")))
 
-    decided: DataFrame | None = None
+    decided: list[DataFrame] = []
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
@@ -145,13 +145,14 @@ def rename_emails(
                 "orig", F.coalesce(F.col("_to"), F.col("cur")).alias("cur"), "riders"
             )
         )
-        out = r.select("seq", "login", "ok", "reason", "email_after")
-        decided = out if decided is None else cut_lineage(decided.unionByName(out))
+        decided.append(r.select("seq", "login", "ok", "reason", "email_after"))
         pending = cut_lineage(pending.join(r.select("seq"), "seq", "left_anti"))
     else:
         raise TooManyRounds(f"renames not resolved within {max_rounds} rounds")
 
-    verdicts = unknown if decided is None else unknown.unionByName(decided)
+    verdicts = unknown
+    for part in decided:
+        verdicts = verdicts.unionByName(part)
     mapping = addresses.where(F.col("orig") != F.col("cur")).select("orig", F.col("cur").alias("final"))
     return verdicts, mapping
 
