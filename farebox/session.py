@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -33,20 +34,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as Parquet in a new folder of the shared checkpoint
-    root and continue from the written files.
+    """Materialise ``df`` reliably in the shared checkpoint folder and
+    continue from the checkpoint.
 
     Used where an intermediate result is read by several branches, and
     between the rounds of iterative operators, so that plans do not grow and
-    a lost executor does not force a recompute of every earlier step. Writing
-    Parquet computes the plan once; ``DataFrame.checkpoint`` on a plan that
-    is not persisted would compute it twice (once for the count, once for
-    the checkpoint files).
+    a lost executor does not force a recompute of every earlier step. The
+    rows are persisted first, so the checkpoint is written from the computed
+    blocks rather than by running the plan a second time; the blocks are
+    released once the checkpoint exists.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/farebox/lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
 
 
 def local_session(app: str = "farebox", cores: int | str = "*", checkpoint_dir: str | None = None) -> SparkSession:
