@@ -104,9 +104,35 @@ def _flag_stations(df: DataFrame, stations: DataFrame) -> DataFrame:
     return out.drop("_s1", "_s2")
 
 
+# A rider with more feed rows than this is a hot key for the rider lookup.
+HOT_RIDER_ROWS = 50_000
+
+
+def _flag_known_riders(requests: DataFrame, riders: DataFrame) -> DataFrame:
+    """Add ``_rider`` (true or NULL): whether the email is a rider's email.
+
+    The feed is heavily skewed by email (one group pass may hold a third of
+    all rows), so the lookup is split: emails with more than
+    ``HOT_RIDER_ROWS`` rows – found by a partial count, and at most
+    rows / ``HOT_RIDER_ROWS`` of them – get their rider flag broadcast, so
+    their rows are never shuffled by email; the other rows join by shuffle.
+    """
+    known = _known_emails(riders)
+    hot = (
+        requests.where(F.col("email").isNotNull())
+        .groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > HOT_RIDER_ROWS)
+        .select("email")
+    )
+    hot_known = F.broadcast(known.join(F.broadcast(hot), "email", "left_semi"))
+    hot_rows = requests.join(F.broadcast(hot), "email", "left_semi").join(hot_known, "email", "left")
+    other_rows = requests.join(F.broadcast(hot), "email", "left_anti").join(known, "email", "left")
+    return hot_rows.unionByName(other_rows)
+
+
 def _stateless(requests: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Flags and reasons that do not depend on other trips."""
-    df = requests.join(_known_emails(riders), "email", "left")
+    df = _flag_known_riders(requests, riders)
     df = _flag_stations(df, stations)
     s, e = F.col("time_start"), F.col("time_end")
     too_long = (e - s) > F.expr("INTERVAL '24' HOUR")

@@ -81,3 +81,10 @@ def test_large_island_path(spark, small, monkeypatch):
 
     monkeypatch.setattr(journeys, "LARGE_ISLAND", 1)
     _check(spark, small)
+
+
+def test_hot_rider_path(spark, small, monkeypatch):
+    import farebox.operators.journeys as journeys
+
+    monkeypatch.setattr(journeys, "HOT_RIDER_ROWS", 20)
+    _check(spark, small)
