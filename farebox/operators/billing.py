@@ -321,7 +321,8 @@ def run_verdicts(
     The first rider row of an email (by id) carries the outcome; a later row
     of the same email finds the bill already made.
     """
-    first_row = Window.partitionBy("email").orderBy("id")
+    # NULL emails never share a bill; the extra key keeps them out of one group.
+    first_row = Window.partitionBy("email", F.when(F.col("email").isNull(), F.col("id"))).orderBy("id")
     rows = riders.select("id", "email").withColumn("_nth", F.row_number().over(first_row))
     stored = (
         existing_bills.where((F.col("year") == year) & (F.col("month") == month))
@@ -419,7 +420,9 @@ def pay_requests(
     r = r.withColumn("_valid", F.col("_rider").isNotNull())
     owed = amounts.withColumnRenamed("total_amount", "_owed").withColumn("_owes", F.lit(True))
     r = r.join(owed, ["email", "year", "month"], "left")
-    w = Window.partitionBy("email", "year", "month").orderBy("seq")
+    # Requests of an unknown (or NULL) email fail alone; the extra key keeps
+    # NULL emails out of one group.
+    w = Window.partitionBy("email", "year", "month", F.when(F.col("email").isNull(), F.col("seq"))).orderBy("seq")
     r = r.withColumn("_rank", F.sum(F.col("_valid").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     current = F.coalesce(is_current_month(F.col("year"), F.col("month"), as_of), F.lit(False))
     creates = F.col("_valid") & (F.col("_rank") == 1) & F.col("_bid").isNull() & F.col("_owes").isNotNull() & ~current
