@@ -27,10 +27,14 @@ the order. The plan keeps that order dependence local:
 * A one-trip island is admitted outright. Larger islands are replayed in
   ``seq`` order inside the JVM: the island's trips are collected in ``seq``
   order and folded with ``aggregate``, carrying the admitted trips. Islands
-  above ``LARGE_ISLAND`` trips, where that quadratic fold would be slow, go
-  to a grouped pandas function that keeps the admitted trips sorted by
-  start (they never overlap, so one binary search per request finds any
-  clash).
+  above ``LARGE_ISLAND`` trips, where that quadratic fold would be slow and
+  one task would hold too much, are cut into calendar days: every day is
+  replayed in parallel by a grouped pandas function, in ``seq`` order, with
+  the neighbouring days' trips that can reach into it (a trip lasts at most
+  24 hours) taking the status they had in the previous pass. Passes repeat
+  until no status changes. Each pass fixes at least the earliest wrong
+  request, so the passes end on the exact result; a pass limit hands any
+  island still changing to a whole-island replay.
 * Requests left out of the replay get their reason afterwards from an
   interval join against the admitted trips of lower ``seq``, keyed by rider
   and calendar day (an admitted trip lasts at most 24 hours, so it touches
@@ -57,6 +61,8 @@ TRIP_COLS = ("seq", "email", "time_start", "time_end", "station_start", "station
 
 
 LARGE_ISLAND = 2000
+DAY_PASSES = 50
+DAY_US = 86_400_000_000
 
 FOLD_SCHEMA = T.StructType(
     [
@@ -212,6 +218,103 @@ def _replay_island(pdf: pd.DataFrame) -> pd.DataFrame:
                          "reason": pd.Series(reasons, dtype="object")})
 
 
+def _replay_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one day of a large island in ``seq`` order.
+
+    ``own`` rows start on the day and are decided here. Other rows belong to
+    a neighbouring day and may overlap this one; they keep the status
+    ``fixed_ok`` from the previous pass and are only placed among the
+    admitted trips when it is true. Rows flagged ``pre`` were admitted by an
+    earlier run.
+    """
+    pdf = pdf.sort_values("seq", kind="mergesort")
+    starts: list[int] = []
+    ends: list[int] = []
+    stops: list[tuple] = []
+    seqs, oks, reasons = [], [], []
+    for seq, s, e, ss, se, pre, own, fixed in zip(
+        pdf["seq"].tolist(), pdf["s_us"].tolist(), pdf["e_us"].tolist(), pdf["station_start"].tolist(),
+        pdf["station_end"].tolist(), pdf["pre"].tolist(), pdf["own"].tolist(), pdf["fixed_ok"].tolist(),
+    ):
+        if own and not pre:
+            i = bisect_left(starts, e) - 1
+            clash = i >= 0 and ends[i] > s
+            seqs.append(seq)
+            if clash:
+                same = starts[i] == s and ends[i] == e and stops[i] == (ss, se) and not (pd.isna(ss) or pd.isna(se))
+                oks.append(False)
+                reasons.append("duplicate" if same else "overlap")
+                continue
+            oks.append(True)
+            reasons.append(None)
+        elif not (pre or fixed):
+            continue
+        j = bisect_left(starts, s)
+        starts.insert(j, s)
+        ends.insert(j, e)
+        stops.insert(j, (ss, se))
+    return pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "ok": pd.Series(oks, dtype="bool"),
+                         "reason": pd.Series(reasons, dtype="object")})
+
+
+def _replay_by_day(large: DataFrame, passes: int | None = None) -> DataFrame:
+    """(seq, reason) for the requests of large islands, replayed day by day."""
+    passes = DAY_PASSES if passes is None else passes
+    rows = cut_lineage(large.withColumn("day", F.floor(F.col("s_us") / F.lit(DAY_US)).cast("long")))
+    if rows.isEmpty():
+        return rows.select("seq", F.lit(None).cast("string").alias("reason"))
+    reach = rows.groupBy("email", "island", "day").agg(F.max("e_us").alias("_reach"))
+    # Each row is replayed on its own day, on the next day when it ends after
+    # midnight, and on the previous day when it starts before that day's
+    # latest end.
+    prev_reach = reach.select("email", "island", (F.col("day") + 1).alias("day"), F.col("_reach").alias("_prev_reach"))
+    placed = rows.join(prev_reach, ["email", "island", "day"], "left")
+    homes = placed.select(
+        "*",
+        F.explode(F.array(
+            F.struct(F.col("day").alias("at"), F.lit(True).alias("own")),
+            F.when(F.col("e_us") > (F.col("day") + 1) * F.lit(DAY_US),
+                   F.struct((F.col("day") + 1).alias("at"), F.lit(False).alias("own"))),
+            F.when(F.col("s_us") < F.col("_prev_reach"),
+                   F.struct((F.col("day") - 1).alias("at"), F.lit(False).alias("own"))),
+        )).alias("_home"),
+    ).where(F.col("_home").isNotNull()).select(
+        "email", "island", "seq", "s_us", "e_us", "station_start", "station_end", "pre",
+        F.col("_home.at").alias("at"), F.col("_home.own").alias("own"),
+    )
+    homes = cut_lineage(homes)
+    cols = ["email", "island", "at", "seq", "s_us", "e_us", "station_start", "station_end", "pre", "own", "fixed_ok"]
+    previous = None
+    changed = None
+    for _ in range(max(2, passes)):
+        if previous is None:
+            fed = homes.withColumn("fixed_ok", F.lit(False))
+        else:
+            fed = homes.join(previous.select("seq", F.col("ok").alias("fixed_ok")), "seq", "left").withColumn(
+                "fixed_ok", F.coalesce("fixed_ok", F.lit(False)))
+        decided = cut_lineage(
+            fed.select(*cols).groupBy("email", "island", "at").applyInPandas(_replay_day, FOLD_SCHEMA)
+        )
+        if previous is not None:
+            changed = cut_lineage(
+                decided.join(previous.select("seq", F.col("ok").alias("_was")), "seq")
+                .where(F.col("ok") != F.col("_was")).select("seq")
+            )
+            if changed.isEmpty():
+                return decided.select("seq", "reason")
+        previous = decided
+    # Not settled within the pass limit: replay the islands that still
+    # change whole, which is exact.
+    unsettled = rows.join(changed, "seq", "left_semi").select("email", "island").distinct()
+    again = (
+        rows.join(unsettled, ["email", "island"], "left_semi")
+        .select("email", "island", "seq", "s_us", "e_us", "station_start", "station_end", "pre")
+        .groupBy("email", "island").applyInPandas(_replay_island, FOLD_SCHEMA)
+    )
+    settled = decided.join(again.select("seq"), "seq", "left_anti")
+    return settled.select("seq", "reason").unionByName(again.select("seq", "reason"))
+
+
 _KEPT = "array<struct<s:bigint,e:bigint,ss:bigint,se:bigint>>"
 _OUT = "array<struct<seq:bigint,reason:string>>"
 
@@ -327,12 +430,7 @@ def admit_journeys(
         "email", "island", "island_size", "seq", "s_us", "e_us", "station_start", "station_end", "pre"
     )
     in_jvm = _replay_in_jvm(crowded.where(F.col("island_size") <= LARGE_ISLAND))
-    in_python = (
-        crowded.where(F.col("island_size") > LARGE_ISLAND)
-        .groupBy("email", "island")
-        .applyInPandas(_replay_island, FOLD_SCHEMA)
-        .select("seq", "reason")
-    )
+    in_python = _replay_by_day(crowded.where(F.col("island_size") > LARGE_ISLAND))
     decided = cut_lineage(alone.unionByName(in_jvm).unionByName(in_python))
 
     admitted_new = cands.join(decided.where(F.col("reason").isNull()).select("seq"), "seq", "left_semi")
