@@ -25,6 +25,8 @@ state is keyed by ``seq`` and spread over the state-store partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +90,13 @@ def fares_stream(spark: SparkSession, tables_dir: str, feed_path: str, state_dir
     return spark.read.parquet(f"{state_dir}/fares")
 
 
+def _version(versions: DataFrame, version: int) -> DataFrame:
+    """The rows of one table version, from its first written attempt."""
+    at = versions.where(F.col("version") == version)
+    first = at.agg(F.min("attempt")).first()[0]
+    return at.where(F.col("attempt") == first).select("station", "day", "entries")
+
+
 def latest_entries(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The newest committed version of the (station, day, entries) table."""
     try:
@@ -95,7 +104,7 @@ def latest_entries(spark: SparkSession, state_dir: str) -> DataFrame | None:
     except AnalysisException:
         return None
     top = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == top).select("station", "day", "entries")
+    return _version(versions, top)
 
 
 def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
@@ -111,12 +120,12 @@ def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # The aggregation state holds the full running count, so a changed
-        # key simply replaces its row. Version ids follow batch ids, and a
-        # re-run of a batch rewrites its own version.
+        # key simply replaces its row. Version ids follow batch ids; a re-run
+        # of a batch writes a new attempt of its version and deletes nothing.
         current = latest_entries_before(spark, state_dir, batch_id)
         fresh = changed.select("station", "day", F.col("entries").cast("long").alias("entries"))
         table = fresh if current is None else current.join(fresh.select("station", "day"), ["station", "day"], "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(f"{state_dir}/entries/version={batch_id}")
+        table.write.parquet(f"{state_dir}/entries/version={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(upsert)
@@ -138,7 +147,7 @@ def latest_entries_before(spark: SparkSession, state_dir: str, version: int) ->
     top = older.agg(F.max("version")).first()[0]
     if top is None:
         return None
-    return older.where(F.col("version") == top).select("station", "day", "entries")
+    return _version(older, top)
 
 
 def journey_admission_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
