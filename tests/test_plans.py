@@ -28,3 +28,19 @@ def test_consecutive_ids(spark):
     df = spark.range(0, 5000).selectExpr("cast(id * 7919 % 5000 as long) as k").repartition(13)
     out = consecutive_ids(df, ["k"], 100, "id", ranges=7).collect()
     assert sorted((r.k, r.id) for r in out) == [(k, 100 + k) for k in range(5000)]
+
+
+def test_admission_plans_stay_partitioned(spark, small):
+    from pyspark.sql import functions as F
+
+    from farebox.operators import journeys as J
+
+    t = load_tables(spark, small, ["journey", "rider", "station"])
+    flagged = J._stateless(J.distinct_requests(t["journey"]), t["rider"], t["station"])
+    cands = flagged.where(F.col("_early").isNull() & F.col("_proper") & F.col("_stations_ok")).select(
+        "seq", "email", "time_start", "time_end", "s_us", "e_us", "station_start", "station_end",
+        F.lit(False).alias("pre"))
+    for df in (flagged, J._islands(cands)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
