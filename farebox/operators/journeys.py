@@ -261,8 +261,6 @@ def _replay_by_day(large: DataFrame, passes: int | None = None) -> DataFrame:
     """(seq, reason) for the requests of large islands, replayed day by day."""
     passes = DAY_PASSES if passes is None else passes
     rows = cut_lineage(large.withColumn("day", F.floor(F.col("s_us") / F.lit(DAY_US)).cast("long")))
-    if rows.isEmpty():
-        return rows.select("seq", F.lit(None).cast("string").alias("reason"))
     reach = rows.groupBy("email", "island", "day").agg(F.max("e_us").alias("_reach"))
     # Each row is replayed on its own day, on the next day when it ends after
     # midnight, and on the previous day when it starts before that day's
@@ -430,8 +428,11 @@ def admit_journeys(
         "email", "island", "island_size", "seq", "s_us", "e_us", "station_start", "station_end", "pre"
     )
     in_jvm = _replay_in_jvm(crowded.where(F.col("island_size") <= LARGE_ISLAND))
-    in_python = _replay_by_day(crowded.where(F.col("island_size") > LARGE_ISLAND))
-    decided = cut_lineage(alone.unionByName(in_jvm).unionByName(in_python))
+    large = crowded.where(F.col("island_size") > LARGE_ISLAND)
+    decided = alone.unionByName(in_jvm)
+    if not large.isEmpty():
+        decided = decided.unionByName(_replay_by_day(large))
+    decided = cut_lineage(decided)
 
     admitted_new = cands.join(decided.where(F.col("reason").isNull()).select("seq"), "seq", "left_semi")
     admitted = admitted_new.select("seq", "email", "time_start", "time_end", "s_us", "e_us")
