@@ -70,6 +70,25 @@ def distinct_estimate(rows: DataFrame, keys: list[str], col: str, rsd: float = S
     return exact.unionByName(sketched)
 
 
+def station_pair_ridership(trips: DataFrame) -> DataFrame:
+    """Admitted trips per ordered (start, end) station pair and start month,
+    with the number of distinct riders making them.
+
+    The origin-destination matrix of the network. Counting is a partial
+    aggregate per pair and month before the shuffle; the distinct riders are
+    de-duplicated per pair and month, which the pairs spread over many tasks.
+    """
+    rows = trips.where(F.col("station_start").isNotNull() & F.col("station_end").isNotNull()).select(
+        "station_start", "station_end", F.year("time_start").alias("year"), F.month("time_start").alias("month"),
+        "email",
+    )
+    return (
+        rows.groupBy("station_start", "station_end", "year", "month")
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("email").alias("riders"))
+        .orderBy("year", "month", F.col("trips").desc(), "station_start", "station_end")
+    )
+
+
 def approx_riders_per_station_month(journey: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Estimated distinct riders departing from each station each month.
 
@@ -123,3 +142,10 @@ SELECT CAST(year(time_start) AS INTEGER) AS year, CAST(month(time_start) AS INTE
 FROM journey WHERE email IS NOT NULL
 GROUP BY 1, 2
 """
+
+STATION_PAIR_RIDERSHIP_SQL = """
+SELECT station_start, station_end, CAST(year(time_start) AS INTEGER) AS year,
+       CAST(month(time_start) AS INTEGER) AS month, count(*) AS trips, count(DISTINCT email) AS riders
+FROM trip WHERE station_start IS NOT NULL AND station_end IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

@@ -105,6 +105,11 @@ def test_rider_amounts(spark, odd, tmp_path):
     owed = {r.email: r.total_amount for r in got}
     assert {k: v for k, v in totals.items() if v is None or v != 0} == owed
 
+    from farebox.operators.ridership import STATION_PAIR_RIDERSHIP_SQL, station_pair_ridership
+
+    pairs = station_pair_ridership(trips).collect()
+    assert _bag(pairs) == _bag(con.execute(STATION_PAIR_RIDERSHIP_SQL).fetchall())
+
 
 def test_integrity_counts(spark, odd):
     folder, con = odd
