@@ -61,15 +61,27 @@ def distinct_estimate(rows: DataFrame, keys: list[str], col: str, rsd: float = S
     small = F.broadcast(sizes.where(F.col("_rows") <= exact_below).select(*keys))
     large = F.broadcast(sizes.where(F.col("_rows") > exact_below).select(*keys))
     exact = (
-        rows.join(small, keys, "left_semi").select(*keys, col).distinct()
+        _null_safe_join(rows, small, keys, "left_semi").select(*keys, col).distinct()
         .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("estimate"))
     )
-    sketched = rows.join(large, keys, "left_semi").groupBy(*keys).agg(
+    sketched = _null_safe_join(rows, large, keys, "left_semi").groupBy(*keys).agg(
         F.approx_count_distinct(col, rsd).cast("double").alias("estimate")
     )
     return exact.unionByName(sketched)
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, as grouping treats NULL as a
+    group of its own (a trip with no start time still forms a month group)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
+
+
 def station_pair_ridership(trips: DataFrame) -> DataFrame:
     """Admitted trips per ordered (start, end) station pair and start month,
     with the number of distinct riders making them.
@@ -114,7 +126,9 @@ def approx_active_riders_per_month(journey: DataFrame, rsd: float = SKETCH_RSD)
         F.count(F.lit(1)).alias("requests")
     )
     riders = distinct_estimate(rows, ["year", "month"], "email", rsd).withColumnRenamed("estimate", "riders")
-    return riders.join(requests, ["year", "month"]).select("year", "month", "riders", "requests").orderBy("year", "month")
+    joined = _null_safe_join(riders, requests.withColumnRenamed("requests", "_requests").select(
+        "year", "month", "_requests"), ["year", "month"], "inner")
+    return joined.select("year", "month", "riders", F.col("_requests").alias("requests")).orderBy("year", "month")
 
 
 AVERAGE_ENTRIES_SQL = """

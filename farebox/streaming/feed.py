@@ -124,7 +124,16 @@ def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
         # of a batch writes a new attempt of its version and deletes nothing.
         current = latest_entries_before(spark, state_dir, batch_id)
         fresh = changed.select("station", "day", F.col("entries").cast("long").alias("entries"))
-        table = fresh if current is None else current.join(fresh.select("station", "day"), ["station", "day"], "left_anti").unionByName(fresh)
+        if current is None:
+            table = fresh
+        else:
+            # NULL-safe keys: a trip without a start time has a NULL day,
+            # which is one group of its own.
+            keys = fresh.select(F.col("station").alias("_st"), F.col("day").alias("_dy"))
+            kept = current.join(
+                keys, current["station"].eqNullSafe(keys["_st"]) & current["day"].eqNullSafe(keys["_dy"]), "left_anti"
+            )
+            table = kept.unionByName(fresh)
         table.write.parquet(f"{state_dir}/entries/version={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     writer = (
