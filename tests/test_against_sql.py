@@ -116,3 +116,30 @@ def test_integrity_counts(spark, odd):
     report = {(r.table, r.column, r.rule): r.violations for r in I.integrity_report(load_tables(spark, folder)).collect()}
     for table, column, rule, count in con.execute(I.JOURNEY_RIDER_INTEGRITY_SQL).fetchall():
         assert report[(table, column, rule)] == count
+
+
+def test_ridership_counts_keep_null_months(spark, odd):
+    from farebox.operators.ridership import (
+        EXACT_ACTIVE_RIDERS_PER_MONTH_SQL, EXACT_RIDERS_PER_STATION_MONTH_SQL, approx_active_riders_per_month,
+        approx_riders_per_station_month,
+    )
+
+    folder, con = odd
+    journey = load_tables(spark, folder, ["journey"])["journey"]
+    assert _bag(approx_active_riders_per_month(journey).collect()) == _bag(con.execute(EXACT_ACTIVE_RIDERS_PER_MONTH_SQL).fetchall())
+    assert _bag(approx_riders_per_station_month(journey).collect()) == _bag(con.execute(EXACT_RIDERS_PER_STATION_MONTH_SQL).fetchall())
+
+
+def test_sketch_stays_within_five_percent(spark, odd):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.ridership import distinct_estimate
+
+    folder, con = odd
+    journey = load_tables(spark, folder, ["journey"])["journey"]
+    rows = journey.where(F.col("email").isNotNull()).select(F.month("time_start").alias("month"), "email")
+    est = {r.month: r.estimate for r in distinct_estimate(rows, ["month"], "email", exact_below=0).collect()}
+    exact = dict(con.execute("SELECT month(time_start), count(DISTINCT email) FROM journey "
+                             "WHERE email IS NOT NULL GROUP BY 1").fetchall())
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
