@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import quality_classifier, quality_rules, simhash, token_ids, toxicity
+from farebox.llm import decontamination, line_dedup, quality_classifier, quality_rules, simhash, token_ids, toxicity
 from farebox.llm.fitting import crc_fold
 from farebox.session import new_work_dir
 
@@ -74,3 +74,14 @@ def token_file_digest(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     token_ids.write_token_file(table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
     return token_ids.read_token_file(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it."""
+    return decontamination.leaked_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, removed_col="n_removed")
