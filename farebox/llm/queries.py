@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, line_dedup, quality_classifier, quality_rules, simhash, token_ids, toxicity
+from farebox.llm import decontamination, line_dedup, personal_data, quality_classifier, quality_rules, simhash, token_ids, toxicity
 from farebox.llm.fitting import crc_fold
 from farebox.session import new_work_dir
 
@@ -85,3 +85,21 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that repeat an earlier line of the corpus."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, removed_col="n_removed")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict formats, and all spans."""
+    docs = table(spark, tables_dir, "documents")
+    model = personal_data.fit_span_model(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), model).alias("found"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.strict", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(joined("found.strict"), 256).alias("base_sha256"), joined("found.spans").alias("spans"))
