@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, line_dedup, personal_data, quality_classifier, quality_rules, simhash, token_ids, toxicity
+from farebox.llm import decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentations, simhash, token_ids, toxicity
 from farebox.llm.fitting import crc_fold
 from farebox.session import new_work_dir
 
@@ -103,3 +103,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *map(count, personal_data.KINDS),
         F.sha2(joined("found.strict"), 256).alias("base_sha256"), joined("found.spans").alias("spans"))
+
+
+def sampled_document_segmentations(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document into SentencePiece pieces."""
+    model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return segmentations.sampled_segmentations(table(spark, tables_dir, "documents"), model, k=2)
