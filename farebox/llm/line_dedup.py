@@ -42,11 +42,22 @@ def simhash_blocks(lines: list[list[bytes]]) -> np.ndarray:
     """The four 32-bit SimHash blocks of each line (lines must not be empty)."""
     codes, distinct = distinct_words([w for words in lines for w in words])
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), dtype=np.uint8).reshape(-1, 16)
-    weight = np.array([max(1, min(len(w) - 3, 12)) for w in distinct], dtype=np.int16)
-    votes = (np.unpackbits(digests, axis=1).astype(np.int16) * 2 - 1) * weight[:, None]
+    weight = np.array([max(1, min(len(w) - 3, 12)) for w in distinct], dtype=np.uint16)
+    votes = np.unpackbits(digests, axis=1) * weight[:, None]
     lengths = np.array([len(words) for words in lines])
-    sums = np.add.reduceat(votes[codes], np.cumsum(lengths) - lengths, axis=0, dtype=np.int32)
-    return np.packbits(sums > 0, axis=1).view(">i4").astype(np.int32)
+    ends = np.cumsum(lengths)
+
+    def line_sums(of_word: np.ndarray) -> np.ndarray:
+        rows = of_word[codes]
+        return np.array([np.add.reduce(rows[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())])
+
+    if lengths.max() * 12 < 1 << 16:
+        # Four 16-bit counts are added at a time; none can run over into the next.
+        sums = line_sums(votes.view(np.uint64)).view(np.uint16)
+    else:
+        sums = line_sums(votes.astype(np.uint64))
+    total = line_sums(weight.astype(np.int64))
+    return np.packbits(2 * sums.astype(np.int64) > total[:, None], axis=1).view(">i4").astype(np.int32)
 
 
 def edit_similarity(a: str, b: str) -> float:

@@ -88,6 +88,7 @@ class Lattice:
     to: np.ndarray  # the node an edge leads to, -1 at the end of the unit
     piece: np.ndarray  # -1: the character's bytes
     log_q: np.ndarray  # log-probability of the edge among all ways to go on
+    log_rest: np.ndarray  # log-probability of the other edges of its node, -inf for an only way out
     reach: np.ndarray  # running total of the probabilities of a node's edges, 1 at the last
     chars: np.ndarray
 
@@ -147,7 +148,9 @@ def build_lattice(units: list[str], vocabulary: Vocabulary) -> Lattice:
     before = np.r_[0, running][first[:-1]]
     reach = running - before[source]
     reach[first[1:] - 1] = 1
-    return Lattice(np.cumsum(lengths) - lengths, first, np.where(closing, -1, target), piece, log_q, reach, chars)
+    with np.errstate(divide="ignore"):
+        log_rest = np.where(log_q > -1e-14, -np.inf, np.log(-np.expm1(log_q)))
+    return Lattice(np.cumsum(lengths) - lengths, first, np.where(closing, -1, target), piece, log_q, log_rest, reach, chars)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -197,25 +200,16 @@ class _Path:
     rest: np.ndarray  # perturbed values of the sets split off at each own step
 
 
-def _below(ceiling: float, phi: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-    """Gumbel values with location ``phi``, given that they lie below ``ceiling``."""
-    return phi - np.logaddexp(phi - ceiling, np.log(-np.log(uniform)))
-
-
 def _split_off(lattice: Lattice, path: _Path, key: np.ndarray) -> None:
-    own = path.log_q[path.start:]
-    with np.errstate(divide="ignore"):
-        left = np.log(-np.expm1(np.minimum(own, 0)))
-        if path.passed and len(own):
-            out = np.exp(lattice.log_q[[*path.passed, path.edges[path.start]]]).sum()
-            left[0] = np.log(max(1 - out, 0)) if 1 - out > 1e-12 else -np.inf
-    # An only way out of a node leaves nothing beside it, whatever rounding says.
-    node_edges = path.edges[path.start:]
-    left[lattice.log_q[node_edges] > -1e-14] = -np.inf
-    before = path.log_q[:path.start].sum() + np.cumsum(own) - own
-    phi = before + left
+    """Draw the values of the sets that the path passes by: Gumbel values below the path's own."""
+    own, steps = path.log_q[path.start:], path.edges[path.start:]
+    left = lattice.log_rest[steps]
+    if path.passed and len(own):
+        others = 1 - np.exp(lattice.log_q[[*path.passed, steps[0]]]).sum()
+        left[0] = np.log(others) if others > 1e-12 else -np.inf
+    phi = path.log_q[:path.start].sum() + np.cumsum(own) - own + left
     uniform = _uniform(key + np.arange(path.start, len(path.edges), dtype=np.uint64) * _ODD, 7)
-    path.rest = np.where(np.isfinite(phi), _below(path.value, np.where(np.isfinite(phi), phi, 0), uniform), -np.inf)
+    path.rest = phi - np.log(np.exp(phi - path.value) - np.log(uniform))
 
 
 def _units(text: str) -> list[str]:
@@ -315,7 +309,7 @@ def _ids(lattice: Lattice, vocabulary: Vocabulary, edges: np.ndarray) -> np.ndar
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0, id_col: str = "doc_id",
-                          text_col: str = "text", batch_texts: int = 2500) -> DataFrame:
+                          text_col: str = "text", batch_texts: int = 1200) -> DataFrame:
     """(id, sample, ids, log_prob, inclusion) with up to ``k`` rows per document, ``sample`` from 0.
 
     An empty or NULL text has one segmentation, without pieces. Rows with the

@@ -25,6 +25,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -116,22 +117,36 @@ def unpack(words: bytes, run_words: list[int], large: list[int], n_ids: int) ->
     return out
 
 
-def text_encoder(tokenizer_json: str, remembered: int = 400_000) -> Callable[[list[str]], list[bytes]]:
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids (little-endian 32-bit), for a byte-level BPE definition.
 
     Such a tokenizer splits before a single space, so words repeat as whole
     units: each distinct word is encoded once and remembered (at most
-    ``remembered`` words). Texts where a space is tied to other white space are
+    ``remembered`` words), also for later tasks of the same worker. Texts where a space is tied to other white space are
     encoded as they are. Strings of special tokens count as ordinary text.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    # A byte-level piece has one character for each byte.
+    sizes = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
+    for piece, i in tokenizer.get_vocab().items():
+        sizes[i] = len(piece)
     known: dict[str, bytes] = {}
 
     def ids_of(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def remember(words: list[str]) -> None:
+        """Encode words in long rows, which costs less than one by one, and cut the ids at the words' ends."""
+        for start in range(0, len(words), 20_000):
+            some = [" " + w for w in words[start:start + 20_000]]
+            ids = b"".join(ids_of(["".join(some[k:k + 200]) for k in range(0, len(some), 200)]))
+            ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in some])
+            cuts = 4 * np.searchsorted(np.cumsum(sizes[np.frombuffer(ids, dtype=np.uint32)]), ends, "left") + 4
+            known.update(zip(words[start:], map(ids.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > remembered:
             known.clear()
@@ -144,7 +159,10 @@ def text_encoder(tokenizer_json: str, remembered: int = 400_000) -> Callable[[li
                 first, *words = text.split(" ")
                 parted.append((i, first, words))
         new = list({w for _, _, words in parted for w in words if w not in known})
-        known.update(zip(new, ids_of([" " + w for w in new])))
+        # An empty word, or one that starts with white space, would merge with the end of the word before it.
+        loose = [w for w in new if not w or w[0].isspace()]
+        known.update(zip(loose, ids_of([" " + w for w in loose])))
+        remember([w for w in new if w and not w[0].isspace()])
         heads = ids_of([first for _, first, _ in parted])
         for (i, _, words), head in zip(parted, heads):
             out[i] = head + b"".join(map(known.__getitem__, words))
