@@ -82,6 +82,8 @@ def template_windows(texts: DataFrame, size: int = 5, wanted: np.ndarray | None
                 owner = np.repeat(np.arange(len(texts)), lengths)
                 inside = owner[:len(windows)] == owner[size - 1:size - 1 + len(windows)]
                 found = np.flatnonzero(inside if bitmap is None else inside & passes(bitmap, windows))
+                if not len(found):
+                    continue
                 ids = part["id"].tolist()
                 yield pd.DataFrame({
                     "id": pd.array([None if pd.isna(i) else int(i) for i in (ids[owner[k]] for k in found)], dtype="Int64"),

@@ -140,6 +140,8 @@ def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(x, y, i % 3 == 0) for i, text in zip(batch["fold"], batch["text"]) for x, y in examples(text)]
+            if not rows:
+                continue
             yield pd.DataFrame({"x": [np.asarray(r[0], dtype=float) for r in rows], "y": np.array([r[1] for r in rows], dtype=np.int32),
                                 "held": np.array([r[2] for r in rows], dtype=bool)})
 

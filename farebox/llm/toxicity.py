@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,15 +85,15 @@ def train_dictionaries(passages: list[tuple[str, int]], common: int = 100, least
     A word marks toxic text when it occurs in at least ``least`` passages and
     in ``share`` of the toxic ones (scaled to the rarest word that repeats
     reliably), and ``purity`` of its rate lies in toxic passages. Passages that
-    share their extreme word-pair hashes with an earlier one are near copies
+    share an extreme hash of five-word runs with an earlier one are near copies
     and count once, so that a much-copied text does not pass for a vocabulary.
     """
     seen: set[int] = set()
     counts, totals = (Counter(), Counter()), [0, 0]
     for text, label in passages:
         words = normalised(text).split()
-        pairs = [hash(p) for p in zip(words, words[1:])]
-        marks = {min(pairs), max(pairs)} if pairs else set()
+        runs = [xxhash.xxh3_64_intdigest(b" ".join(r)) for r in zip(*(words[k:] for k in range(5)))]
+        marks = {min(runs), max(runs)} if runs else set()
         if marks & seen:
             continue
         seen |= marks
