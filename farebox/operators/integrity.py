@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.sources.tables import TABLES
@@ -79,6 +79,16 @@ def _flag_values(df: DataFrame, col: str, values: DataFrame, flag: str) -> DataF
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _broken_row(r: Rule) -> Column:
+    """Whether a row breaks a rule that looks at nothing but the row."""
+    c = F.col(r.column)
+    if r.rule == "not_null":
+        return c.isNull()
+    if r.rule == "check":
+        return F.coalesce(c <= 0, F.lit(False))
+    return F.coalesce(F.char_length(c) > TABLES[r.table].column(r.column).length, F.lit(False))
+
+
 def flag_rows(name: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, list[Rule]]:
     """The table with one boolean column per rule (true = broken)."""
     t = TABLES[name]
@@ -91,12 +101,8 @@ def flag_rows(name: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, list[
             df = df.withColumn(r.flag, F.col(r.flag) | c.isNull())
         elif r.rule == "unique":
             df = _flag_values(df, r.column, _repeated_values(tables[name], r.column), r.flag)
-        elif r.rule == "not_null":
-            df = df.withColumn(r.flag, c.isNull())
-        elif r.rule == "check":
-            df = df.withColumn(r.flag, F.coalesce(c <= 0, F.lit(False)))
-        elif r.rule == "length":
-            df = df.withColumn(r.flag, F.coalesce(F.char_length(c) > t.column(r.column).length, F.lit(False)))
+        elif r.rule in ("not_null", "check", "length"):
+            df = df.withColumn(r.flag, _broken_row(r))
         elif r.rule == "foreign_key":
             parent, parent_col = t.column(r.column).references
             orphans = _orphan_values(tables[name], r.column, tables[parent], parent_col)
@@ -104,22 +110,42 @@ def flag_rows(name: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, list[
     return df, rules
 
 
+def _violations_by_value(r: Rule, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break a key or foreign-key rule, counted from the number of rows per value."""
+    c = F.col(r.column)
+    sizes = tables[r.table].groupBy(c.alias("_val")).agg(F.count(F.lit(1)).alias("_n"))
+    if r.rule == "foreign_key":
+        parent, parent_col = TABLES[r.table].column(r.column).references
+        parents = tables[parent].select(F.col(parent_col).alias("_val")).distinct()
+        return sizes.where(F.col("_val").isNotNull()).join(parents, "_val", "left_anti")
+    repeated = F.col("_val").isNotNull() & (F.col("_n") > 1)
+    return sizes.where(repeated | F.col("_val").isNull() if r.rule == "primary_key" else repeated)
+
+
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, column, rule, violations) for every rule, zero counts included."""
+    """(table, column, rule, violations) for every rule, zero counts included.
+
+    Rules on single rows are counted in one scan of a table. Rules on keys are
+    counted from row numbers per value, so no table is joined row by row.
+    """
     parts = []
     for name in tables:
         if name not in TABLES:
             continue
-        flagged, rules = flag_rows(name, tables)
-        if not rules:
-            continue
-        sums = flagged.agg(*[F.sum(F.col(r.flag).cast("long")).alias(r.flag) for r in rules])
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(r.column).alias("column"), F.lit(r.rule).alias("rule"),
-                     F.coalesce(F.col(r.flag), F.lit(0)).cast("long").alias("violations"))
-            for r in rules
-        ]))
-        parts.append(sums.select(F.lit(name).alias("table"), rows.alias("_r")).select("table", "_r.*"))
+        rules = rules_of(name)
+        on_rows = [r for r in rules if r.rule in ("not_null", "check", "length")]
+        if on_rows:
+            sums = tables[name].agg(*[F.count_if(_broken_row(r)).alias(r.flag) for r in on_rows])
+            found = F.explode(F.array(*[
+                F.struct(F.lit(r.column).alias("column"), F.lit(r.rule).alias("rule"), F.col(r.flag).alias("violations"))
+                for r in on_rows
+            ]))
+            parts.append(sums.select(F.lit(name).alias("table"), found.alias("_r")).select("table", "_r.*"))
+        parts += [
+            _violations_by_value(r, tables).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
+                F.lit(name).alias("table"), F.lit(r.column).alias("column"), F.lit(r.rule).alias("rule"), "violations")
+            for r in rules if r not in on_rows
+        ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -147,12 +147,6 @@ SELECT t.name AS type, count(*)::BIGINT AS stations
 FROM station s JOIN transport_type t ON s.type = t.code GROUP BY t.name
 """
 
-VIEW_LINE_DURATION_SQL = """
-SELECT t.name AS type, l.code AS line, (count(ls.station) * t.avg_interval)::BIGINT AS minutes
-FROM transit_line l JOIN transport_type t ON l.transport_id = t.code JOIN line_stop ls ON ls.line = l.code
-GROUP BY t.name, l.code, t.avg_interval
-"""
-
 VIEW_STATION_CAPACITY_SQL = """
 SELECT s.name AS station, t.capacity AS capacity
 FROM station s JOIN transport_type t ON s.type = t.code

@@ -34,10 +34,6 @@ from pyspark.sql import functions as F
 from farebox.session import cut_lineage
 
 
-class TooManyRounds(RuntimeError):
-    """Renames not resolved within the round limit."""
-
-
 def rename_state(requests: DataFrame, employee: DataFrame, rider: DataFrame, journey: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(addresses, journey_addresses) for the addresses the batch can touch.
 
@@ -69,7 +65,6 @@ def rename_emails(
     employee: DataFrame,
     rider: DataFrame,
     journey: DataFrame,
-    max_rounds: int = 10_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide every request; returns (verdicts, address map orig → final).
 
@@ -103,9 +98,7 @@ def rename_emails(
     pending = cut_lineage(req.select("seq", "login", "new", "_orig_email", may_change.alias("_may_change")))
 
     decided: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():  # every round decides one request at least
         cur = addresses.select(F.col("orig").alias("_orig_email"), F.col("cur").alias("old"))
         p = pending.join(cur, "_orig_email", "left")
         keys = p.select(
@@ -139,27 +132,25 @@ def rename_emails(
             F.when(success, F.col("new")).otherwise(F.col("old")).alias("email_after"),
             success.alias("_renamed"), "old", "new",
         ))
-        moves = r.where("_renamed").select(F.col("old").alias("cur"), F.col("new").alias("_to"))
+        moves = r.where("_renamed").select(F.col("old").alias("cur"), F.col("new").alias("_to"), F.lit(True).alias("_moved"))
         addresses = cut_lineage(
             addresses.join(moves, "cur", "left").select(
-                "orig", F.coalesce(F.col("_to"), F.col("cur")).alias("cur"), "riders"
+                "orig", F.when(F.col("_moved"), F.col("_to")).otherwise(F.col("cur")).alias("cur"), "riders"
             )
         )
         decided.append(r.select("seq", "login", "ok", "reason", "email_after"))
         pending = cut_lineage(pending.join(r.select("seq"), "seq", "left_anti"))
-    else:
-        raise TooManyRounds(f"renames not resolved within {max_rounds} rounds")
 
     verdicts = unknown
     for part in decided:
         verdicts = verdicts.unionByName(part)
-    mapping = addresses.where(F.col("orig") != F.col("cur")).select("orig", F.col("cur").alias("final"))
+    mapping = addresses.where(~F.col("orig").eqNullSafe(F.col("cur"))).select("orig", F.col("cur").alias("final"))
     return verdicts, mapping
 
 
 def apply_email_map(df: DataFrame, mapping: DataFrame, col: str = "email") -> DataFrame:
     """Rewrite ``df[col]`` through the orig → final address map."""
-    m = mapping.select(F.col("orig").alias("_orig"), F.col("final").alias("_final"))
+    m = mapping.select(F.col("orig").alias("_orig"), F.col("final").alias("_final"), F.lit(True).alias("_moved"))
     cols = df.columns
     joined = df.join(m, df[col] == m["_orig"], "left")
-    return joined.select(*[F.coalesce(F.col("_final"), F.col(c)).alias(c) if c == col else F.col(c) for c in cols])
+    return joined.select(*[F.when(F.col("_moved"), F.col("_final")).otherwise(F.col(c)).alias(c) if c == col else F.col(c) for c in cols])

@@ -81,7 +81,7 @@ def list_station_near_user(rider: DataFrame, station: DataFrame, email: str | No
     towns = rider.select("email", "town").where(F.col("email").isNotNull() & F.col("town").isNotNull())
     if email is not None:
         towns = towns.where(F.col("email") == email)
-    names = F.broadcast(station.select("town", F.lower("name").alias("station")).where(F.col("station").isNotNull()))
+    names = F.broadcast(station.select("town", F.lower("name").alias("station")).distinct())
     return (
         towns.distinct()
         .join(names, "town")
@@ -144,7 +144,7 @@ WHERE s.status IN ('Incomplete', 'Pending') AND s.date_sub <= DATE '2024-01-15'
 LIST_STATION_NEAR_USER_SQL = """
 SELECT DISTINCT r.email, lower(s.name) AS station
 FROM rider r JOIN station s ON s.town = r.town
-WHERE r.email IS NOT NULL AND s.name IS NOT NULL
+WHERE r.email IS NOT NULL
 """
 
 LIST_SUBSCRIBERS_SQL = """

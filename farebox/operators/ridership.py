@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from farebox.functions.money import rounded_ratio
 from farebox.functions.text import french
 
-# Relative standard deviation of the distinct-count sketch: 0.5% (64K
-# registers, about 48 KB per group) keeps a large group ten standard
-# deviations inside a 5% error.
-SKETCH_RSD = 0.005
-# Groups with at most this many rows are counted exactly: a sketch of a
-# handful of riders can lose one to a register collision, which is a large
-# relative error, while de-duplicating a small group costs little.
-EXACT_BELOW = 10_000
+# Log2 of the registers of a distinct-count sketch: 16,384 registers keep the
+# relative standard error near 0.8%. A sketch of few values is a short list of
+# them, so small groups stay exact and cheap.
+SKETCH_LOG_REGISTERS = 14
 
 
 def daily_entries(trips: DataFrame) -> DataFrame:
@@ -47,27 +43,12 @@ def view_average_entries_station(trips: DataFrame, station: DataFrame, transport
     )
 
 
-def distinct_estimate(rows: DataFrame, keys: list[str], col: str, rsd: float = SKETCH_RSD,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(keys…, estimate): distinct ``col`` values per group.
-
-    Large groups get a HyperLogLog++ sketch, so the shuffle carries one
-    sketch per group and task instead of the values; small groups are
-    de-duplicated and counted exactly. The table of group sizes has one row
-    per group and is broadcast to route the rows; callers use it only for
-    groupings bounded by dimensions (stations × months, months).
-    """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    small = F.broadcast(sizes.where(F.col("_rows") <= exact_below).select(*keys))
-    large = F.broadcast(sizes.where(F.col("_rows") > exact_below).select(*keys))
-    exact = (
-        _null_safe_join(rows, small, keys, "left_semi").select(*keys, col).distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("estimate"))
-    )
-    sketched = _null_safe_join(rows, large, keys, "left_semi").groupBy(*keys).agg(
-        F.approx_count_distinct(col, rsd).cast("double").alias("estimate")
-    )
-    return exact.unionByName(sketched)
+def distinct_estimate(rows: DataFrame, keys: list[str], col: str,
+                      log_registers: int = SKETCH_LOG_REGISTERS) -> DataFrame:
+    """(keys…, estimate): distinct ``col`` values per group, from one sketch per
+    group whose size follows the number of values up to its registers."""
+    sketch = F.hll_sketch_agg(col, log_registers)
+    return rows.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -101,22 +82,21 @@ def station_pair_ridership(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_riders_per_station_month(journey: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_riders_per_station_month(journey: DataFrame) -> DataFrame:
     """Estimated distinct riders departing from each station each month.
 
-    The groups are exact; the count of a group is exact when it is small and
-    a sketch otherwise (see :func:`distinct_estimate`). Never below 1, as
-    every group has a rider.
+    The groups are exact, the counts come from sketches (see
+    :func:`distinct_estimate`). Never below 1, as every group has a rider.
     """
     rows = journey.where(F.col("email").isNotNull() & F.col("station_start").isNotNull()).select(
         F.col("station_start").alias("station"), F.year("time_start").alias("year"),
         F.month("time_start").alias("month"), "email",
     )
-    est = distinct_estimate(rows, ["station", "year", "month"], "email", rsd)
+    est = distinct_estimate(rows, ["station", "year", "month"], "email")
     return est.select("station", "year", "month", F.greatest(F.col("estimate"), F.lit(1.0)).alias("riders"))
 
 
-def approx_active_riders_per_month(journey: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_active_riders_per_month(journey: DataFrame) -> DataFrame:
     """Estimated distinct riders per month, with the exact number of trip
     requests (distinct ``seq``; replays once)."""
     rows = journey.where(F.col("email").isNotNull()).select(
@@ -125,7 +105,7 @@ def approx_active_riders_per_month(journey: DataFrame, rsd: float = SKETCH_RSD)
     requests = rows.select("seq", "year", "month").dropDuplicates(["seq"]).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("requests")
     )
-    riders = distinct_estimate(rows, ["year", "month"], "email", rsd).withColumnRenamed("estimate", "riders")
+    riders = distinct_estimate(rows, ["year", "month"], "email").withColumnRenamed("estimate", "riders")
     joined = _null_safe_join(riders, requests.withColumnRenamed("requests", "_requests").select(
         "year", "month", "_requests"), ["year", "month"], "inner")
     return joined.select("year", "month", "riders", F.col("_requests").alias("requests")).orderBy("year", "month")

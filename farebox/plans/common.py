@@ -28,7 +28,8 @@ def write_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given because a partitioned table without rows has no file to read it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_trip_table(trips: DataFrame, path: str) -> DataFrame:

@@ -205,7 +205,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     table = TABLES[name]
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     declared = {c.name: c for c in table.columns}
-    extra = sorted(set(found) - set(declared))
+    # The journey table may be stored in one folder for each year and month of the trip start.
+    extra = sorted(set(found) - set(declared) - ({"year", "month"} if name == "journey" else set()))
     wrong = sorted(n for n, t in found.items() if n in declared and t != declared[n].dtype)
     missing = [c for c in table.columns if c.name not in found]
     required_missing = [c.name for c in missing if c.not_null or c.required]

@@ -90,21 +90,19 @@ def fares_stream(spark: SparkSession, tables_dir: str, feed_path: str, state_dir
     return spark.read.parquet(f"{state_dir}/fares")
 
 
-def _version(versions: DataFrame, version: int) -> DataFrame:
-    """The rows of one table version, from its first written attempt."""
-    at = versions.where(F.col("version") == version)
-    first = at.agg(F.min("attempt")).first()[0]
-    return at.where(F.col("attempt") == first).select("station", "day", "entries")
-
-
 def latest_entries(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The newest committed version of the (station, day, entries) table."""
+    """The (station, day, entries) table: the newest committed count of every key.
+
+    Only attempts with a mark below ``committed`` count, so what a failed
+    attempt left is ignored.
+    """
     try:
-        versions = spark.read.parquet(f"{state_dir}/entries")
+        marks = spark.read.parquet(f"{state_dir}/committed")
     except AnalysisException:
         return None
-    top = versions.agg(F.max("version")).first()[0]
-    return _version(versions, top)
+    chosen = marks.groupBy("version").agg(F.min("attempt").alias("attempt"))
+    counts = spark.read.parquet(f"{state_dir}/entries").join(chosen, ["version", "attempt"], "left_semi")
+    return counts.groupBy("station", "day").agg(F.max_by("entries", "version").alias("entries"))
 
 
 def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
@@ -119,22 +117,12 @@ def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
     counts = rows.groupBy("station", "day").agg(F.count(F.lit(1)).alias("entries"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        # The aggregation state holds the full running count, so a changed
-        # key simply replaces its row. Version ids follow batch ids; a re-run
-        # of a batch writes a new attempt of its version and deletes nothing.
-        current = latest_entries_before(spark, state_dir, batch_id)
+        # The aggregation state holds the full running count, so the newest row
+        # of a key is its count. A re-run of a batch writes a new attempt.
+        place = f"version={batch_id}/attempt=a{uuid.uuid4().hex}"
         fresh = changed.select("station", "day", F.col("entries").cast("long").alias("entries"))
-        if current is None:
-            table = fresh
-        else:
-            # NULL-safe keys: a trip without a start time has a NULL day,
-            # which is one group of its own.
-            keys = fresh.select(F.col("station").alias("_st"), F.col("day").alias("_dy"))
-            kept = current.join(
-                keys, current["station"].eqNullSafe(keys["_st"]) & current["day"].eqNullSafe(keys["_dy"]), "left_anti"
-            )
-            table = kept.unionByName(fresh)
-        table.write.parquet(f"{state_dir}/entries/version={batch_id}/attempt=a{uuid.uuid4().hex}")
+        fresh.write.parquet(f"{state_dir}/entries/{place}")
+        spark.range(1).coalesce(1).write.parquet(f"{state_dir}/committed/{place}")
 
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(upsert)
@@ -147,34 +135,27 @@ def daily_entries_stream(spark: SparkSession, feed_path: str, state_dir: str,
     return latest
 
 
-def latest_entries_before(spark: SparkSession, state_dir: str, version: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(f"{state_dir}/entries")
-    except AnalysisException:
-        return None
-    older = versions.where(F.col("version") < version)
-    top = older.agg(F.max("version")).first()[0]
-    if top is None:
-        return None
-    return _version(older, top)
+def _feed_of(tables_dir: str) -> str:
+    """The journey table as a stream source, whether it is one file or a folder of files."""
+    return f"{tables_dir}/{{journey.parquet}}"
 
 
 def journey_admission_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed of ``tables_dir`` through admission."""
     state = out_folder(spark, "journey_admission_stream", out_dir)
-    return admit_stream(spark, tables_dir, tables_dir, state, file_filter="journey.parquet").orderBy("seq")
+    return admit_stream(spark, tables_dir, _feed_of(tables_dir), state).orderBy("seq")
 
 
 def journey_fares_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed of ``tables_dir`` through the fare rule."""
     state = out_folder(spark, "journey_fares_stream", out_dir)
-    return fares_stream(spark, tables_dir, tables_dir, state, file_filter="journey.parquet")
+    return fares_stream(spark, tables_dir, _feed_of(tables_dir), state)
 
 
 def station_daily_entries_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed of ``tables_dir`` into running daily departures."""
     state = out_folder(spark, "station_daily_entries_stream", out_dir)
-    return daily_entries_stream(spark, tables_dir, state, file_filter="journey.parquet")
+    return daily_entries_stream(spark, _feed_of(tables_dir), state)
 
 
 # Reference SQL (DuckDB) for the final state of the daily entries table.
