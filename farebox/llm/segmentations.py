@@ -149,7 +149,7 @@ def build_lattice(units: list[str], vocabulary: Vocabulary) -> Lattice:
     reach = running - before[source]
     reach[first[1:] - 1] = 1
     with np.errstate(divide="ignore"):
-        log_rest = np.where(log_q > -1e-14, -np.inf, np.log(-np.expm1(log_q)))
+        log_rest = np.where(log_q > -1e-14, -np.inf, np.log(-np.expm1(log_q))).astype(np.float32)
     return Lattice(np.cumsum(lengths) - lengths, first, np.where(closing, -1, target), piece, log_q, log_rest, reach, chars)
 
 
@@ -309,7 +309,7 @@ def _ids(lattice: Lattice, vocabulary: Vocabulary, edges: np.ndarray) -> np.ndar
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0, id_col: str = "doc_id",
-                          text_col: str = "text", batch_texts: int = 1200) -> DataFrame:
+                          text_col: str = "text", batch_chars: int = 600_000) -> DataFrame:
     """(id, sample, ids, log_prob, inclusion) with up to ``k`` rows per document, ``sample`` from 0.
 
     An empty or NULL text has one segmentation, without pieces. Rows with the
@@ -319,8 +319,9 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: in
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), batch_texts):
-                part = batch.iloc[start:start + batch_texts]
+            # Texts of about ``batch_chars`` characters share one lattice, which bounds its memory.
+            share = batch["text"].str.len().cumsum() // batch_chars
+            for _, part in batch.groupby(share.to_numpy(), sort=False):
                 found = sample_segmentations(part["text"].tolist(), part["key"].to_numpy(), shared.value, k, seed)
                 rows = [(i, s, ids.astype(np.int32), p, q) for i, some in zip(part["id"], found) for s, (ids, p, q) in enumerate(some)]
                 out = pd.DataFrame(rows, columns=["id", "sample", "ids", "log_prob", "inclusion"])
