@@ -18,23 +18,15 @@ the order. The plan keeps that order dependence local:
 * Requests that fail 1–3 or name an unknown station can never be admitted
   and never block anything; trips with a NULL time can be admitted but can
   never block another trip. Neither takes part in the ordered decision.
-* The remaining *candidates* are split into **islands**: maximal groups of
-  a rider's trips chained by time overlap. Trips in different islands can
-  never block each other, so islands are decided independently. Islands are
-  found in two steps so that no rider is ever one task: first within each
-  (rider, day), then the per-day fragments – a handful per rider and day –
-  are chained across days.
-* A one-trip island is admitted outright. Larger islands are replayed in
-  ``seq`` order inside the JVM: the island's trips are collected in ``seq``
-  order and folded with ``aggregate``, carrying the admitted trips. Islands
-  above ``LARGE_ISLAND`` trips, where that quadratic fold would be slow and
-  one task would hold too much, are cut into calendar days: every day is
-  replayed in parallel by a grouped pandas function, in ``seq`` order, with
-  the neighbouring days' trips that can reach into it (a trip lasts at most
-  24 hours) taking the status they had in the previous pass. Passes repeat
-  until no status changes. Each pass fixes at least the earliest wrong
-  request, so the passes end on the exact result; a pass limit hands any
-  island still changing to a whole-island replay.
+* The remaining *candidates* are put in order of rider and start and cut into
+  **slots** of some thousand trips, wherever the cut falls, so a rider holding
+  a third of the feed is spread over many slots. Every slot is decided by
+  itself in ``seq`` order. A trip that nothing overlaps is admitted outright.
+* Trips near the ends of a slot may clash with trips of its neighbours. Every
+  slot is told the admitted trips of other slots that reach into it, and
+  slots for which these changed are decided again, until none changes. Each
+  repetition settles at least the lowest ``seq`` that was wrong, so the
+  result is that of one ordered replay.
 * Requests left out of the replay get their reason afterwards from an
   interval join against the admitted trips of lower ``seq``, keyed by rider
   and calendar day (an admitted trip lasts at most 24 hours, so it touches
@@ -47,30 +39,22 @@ those trips count as admitted ahead of every new request.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.functions.fares import attach_prefix, plain_fare, station_zone_pairs, zone_prefixes
 from farebox.session import cut_lineage
 
 TRIP_COLS = ("seq", "email", "time_start", "time_end", "station_start", "station_end")
-
-
-
-LARGE_ISLAND = 2000
-DAY_PASSES = 50
 DAY_US = 86_400_000_000
-
-FOLD_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+# Rows of one rider are spread over this many keys in joins by rider.
+SPREAD = 16
 
 
 def micros(c: str | Column) -> Column:
@@ -110,30 +94,19 @@ def _flag_stations(df: DataFrame, stations: DataFrame) -> DataFrame:
     return out.drop("_s1", "_s2")
 
 
-# A rider with more feed rows than this is a hot key for the rider lookup.
-HOT_RIDER_ROWS = 50_000
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of every rider, NULL included, over ``SPREAD`` join keys."""
+    return rows.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(SPREAD)).cast("int"))
 
 
-def _flag_known_riders(requests: DataFrame, riders: DataFrame) -> DataFrame:
-    """Add ``_rider`` (true or NULL): whether the email is a rider's email.
+def _for_all_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
-    The feed is heavily skewed by email (one group pass may hold a third of
-    all rows), so the lookup is split: emails with more than
-    ``HOT_RIDER_ROWS`` rows – found by a partial count, and at most
-    rows / ``HOT_RIDER_ROWS`` of them – get their rider flag broadcast, so
-    their rows are never shuffled by email; the other rows join by shuffle.
-    """
-    known = _known_emails(riders)
-    hot = (
-        requests.where(F.col("email").isNotNull())
-        .groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > HOT_RIDER_ROWS)
-        .select("email")
-    )
-    hot_known = F.broadcast(known.join(F.broadcast(hot), "email", "left_semi"))
-    hot_rows = requests.join(F.broadcast(hot), "email", "left_semi").join(hot_known, "email", "left")
-    other_rows = requests.join(F.broadcast(hot), "email", "left_anti").join(known, "email", "left")
-    return hot_rows.unionByName(other_rows)
+
+def _flag_known_riders(requests: DataFrame, riders: DataFrame) -> DataFrame:
+    """Add ``_rider`` (true or NULL): whether the email is a rider's email."""
+    known = _for_all_parts(_known_emails(riders))
+    return _spread(requests).join(known, ["email", "_part"], "left").drop("_part")
 
 
 def _stateless(requests: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
@@ -157,198 +130,119 @@ def _stateless(requests: DataFrame, riders: DataFrame, stations: DataFrame) -> D
     )
 
 
-def _islands(cands: DataFrame) -> DataFrame:
-    """Attach ``island`` and ``island_size`` to proper candidate trips.
+def _reasons(trips: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rider number of each trip, and why it is refused (None: admitted).
 
-    Step 1 orders each (rider, day) by start and cuts where a trip starts at
-    or after every earlier end. Step 2 chains the resulting fragments of a
-    rider across days the same way; fragments are few per rider and day.
+    Trips marked ``pre`` or ``guest`` are admitted already. Admitted trips of
+    a rider never overlap, so a request only has to be compared with the one
+    that starts last before the request ends.
     """
-    c = cands.withColumn("day", F.to_date("time_start"))
-    w1 = Window.partitionBy("email", "day").orderBy("s_us", "seq")
-    prev_end = F.max("e_us").over(w1.rowsBetween(Window.unboundedPreceding, -1))
-    c = c.withColumn("_cut", F.when(prev_end.isNull() | (F.col("s_us") >= prev_end), 1).otherwise(0))
-    c = c.withColumn("_frag", F.sum("_cut").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-    frags = c.groupBy("email", "day", "_frag").agg(
-        F.min("s_us").alias("_fs"), F.max("e_us").alias("_fe"), F.count(F.lit(1)).alias("_fn")
-    )
-    w2 = Window.partitionBy("email").orderBy("_fs")
-    prev = F.max("_fe").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    frags = frags.withColumn("_gcut", F.when(prev.isNull() | (F.col("_fs") >= prev), 1).otherwise(0))
-    frags = frags.withColumn("island", F.sum("_gcut").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    frags = frags.withColumn("island_size", F.sum("_fn").over(Window.partitionBy("email", "island")))
-    return c.join(frags.select("email", "day", "_frag", "island", "island_size"), ["email", "day", "_frag"]).drop(
-        "_cut", "_frag"
-    )
+    rider = pd.factorize(trips["email"].to_pandas())[0]
+    seq, start, end = (trips[c].to_numpy() for c in ("seq", "s_us", "e_us"))
+    pre = trips["pre"].to_numpy()
+    given = pre | trips["guest"].to_numpy()
+    # Islands: trips of a rider chained by overlap. Only these need a replay.
+    order = np.lexsort((start, rider))
+    reach = pd.Series(end[order]).groupby(rider[order]).cummax().to_numpy()
+    cut = np.ones(len(order), dtype=bool)
+    cut[1:] = (np.diff(rider[order]) != 0) | (start[order][1:] >= reach[:-1])
+    island = np.empty(len(order), dtype=np.int64)
+    island[order] = np.cumsum(cut)
+    crowded = np.flatnonzero(np.bincount(island)[island] > 1)
+    crowded = crowded[np.lexsort((seq[crowded], ~pre[crowded], island[crowded]))]
+
+    reasons = np.full(len(order), None, dtype=object)
+    stops = trips.select(["station_start", "station_end"]).take(pa.array(crowded))
+    current = None
+    for i, group, s, e, known, *stations in zip(
+            crowded.tolist(), island[crowded].tolist(), start[crowded].tolist(), end[crowded].tolist(),
+            given[crowded].tolist(), stops["station_start"].to_pylist(), stops["station_end"].to_pylist()):
+        if group != current:
+            current, starts, admitted = group, [], []
+        last = bisect_left(starts, e) - 1
+        if not known and last >= 0 and admitted[last][1] > s:
+            same = admitted[last] == (s, e, stations) and None not in stations
+            reasons[i] = "duplicate" if same else "overlap"
+            continue
+        at = bisect_left(starts, s)
+        starts.insert(at, s)
+        admitted.insert(at, (s, e, stations))
+    return rider, reasons
 
 
-def _replay_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit an island's trips one by one in ``seq`` order.
+def _decide_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide sorted candidates batch by batch; each batch is a slot.
 
-    Rows flagged ``pre`` were admitted by an earlier run and always stay.
-    Admitted trips never overlap, so they are kept sorted by start and a
-    request only has to be compared with the admitted trip that starts last
-    before the request ends.
-    """
-    pdf = pdf.sort_values("seq", kind="mergesort")
-    starts: list[int] = []
-    ends: list[int] = []
-    stops: list[tuple] = []
-    seqs, oks, reasons = [], [], []
-    for seq, s, e, ss, se, pre in zip(
-        pdf["seq"].tolist(), pdf["s_us"].tolist(), pdf["e_us"].tolist(),
-        pdf["station_start"].tolist(), pdf["station_end"].tolist(), pdf["pre"].tolist(),
-    ):
-        i = bisect_left(starts, e) - 1
-        clash = i >= 0 and ends[i] > s
-        if not pre:
-            seqs.append(seq)
-            if clash:
-                same = starts[i] == s and ends[i] == e and stops[i] == (ss, se) and not (pd.isna(ss) or pd.isna(se))
-                oks.append(False)
-                reasons.append("duplicate" if same else "overlap")
-                continue
-            oks.append(True)
-            reasons.append(None)
-        j = bisect_left(starts, s)
-        starts.insert(j, s)
-        ends.insert(j, e)
-        stops.insert(j, (ss, se))
-    return pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "ok": pd.Series(oks, dtype="bool"),
-                         "reason": pd.Series(reasons, dtype="object")})
-
-
-def _replay_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one day of a large island in ``seq`` order.
-
-    ``own`` rows start on the day and are decided here. Other rows belong to
-    a neighbouring day and may overlap this one; they keep the status
-    ``fixed_ok`` from the previous pass and are only placed among the
-    admitted trips when it is true. Rows flagged ``pre`` were admitted by an
-    earlier run.
+    ``edge`` marks trips that may clash with trips of other slots: those of
+    the last rider that end after the slot's last start, and those of the
+    first rider within a day, the longest trip, of the slot's first start.
     """
-    pdf = pdf.sort_values("seq", kind="mergesort")
-    starts: list[int] = []
-    ends: list[int] = []
-    stops: list[tuple] = []
-    seqs, oks, reasons = [], [], []
-    for seq, s, e, ss, se, pre, own, fixed in zip(
-        pdf["seq"].tolist(), pdf["s_us"].tolist(), pdf["e_us"].tolist(), pdf["station_start"].tolist(),
-        pdf["station_end"].tolist(), pdf["pre"].tolist(), pdf["own"].tolist(), pdf["fixed_ok"].tolist(),
-    ):
-        if own and not pre:
-            i = bisect_left(starts, e) - 1
-            clash = i >= 0 and ends[i] > s
-            seqs.append(seq)
-            if clash:
-                same = starts[i] == s and ends[i] == e and stops[i] == (ss, se) and not (pd.isna(ss) or pd.isna(se))
-                oks.append(False)
-                reasons.append("duplicate" if same else "overlap")
-                continue
-            oks.append(True)
-            reasons.append(None)
-        elif not (pre or fixed):
+    task = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(batches):
+        if not batch.num_rows:
             continue
-        j = bisect_left(starts, s)
-        starts.insert(j, s)
-        ends.insert(j, e)
-        stops.insert(j, (ss, se))
-    return pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "ok": pd.Series(oks, dtype="bool"),
-                         "reason": pd.Series(reasons, dtype="object")})
-
-
-def _replay_by_day(large: DataFrame, passes: int | None = None) -> DataFrame:
-    """(seq, reason) for the requests of large islands, replayed day by day."""
-    passes = DAY_PASSES if passes is None else passes
-    rows = cut_lineage(large.withColumn("day", F.floor(F.col("s_us") / F.lit(DAY_US)).cast("long")))
-    reach = rows.groupBy("email", "island", "day").agg(F.max("e_us").alias("_reach"))
-    # Each row is replayed on its own day, on the next day when it ends after
-    # midnight, and on the previous day when it starts before that day's
-    # latest end.
-    prev_reach = reach.select("email", "island", (F.col("day") + 1).alias("day"), F.col("_reach").alias("_prev_reach"))
-    placed = rows.join(prev_reach, ["email", "island", "day"], "left")
-    homes = placed.select(
-        "*",
-        F.explode(F.array(
-            F.struct(F.col("day").alias("at"), F.lit(True).alias("own")),
-            F.when(F.col("e_us") > (F.col("day") + 1) * F.lit(DAY_US),
-                   F.struct((F.col("day") + 1).alias("at"), F.lit(False).alias("own"))),
-            F.when(F.col("s_us") < F.col("_prev_reach"),
-                   F.struct((F.col("day") - 1).alias("at"), F.lit(False).alias("own"))),
-        )).alias("_home"),
-    ).where(F.col("_home").isNotNull()).select(
-        "email", "island", "seq", "s_us", "e_us", "station_start", "station_end", "pre",
-        F.col("_home.at").alias("at"), F.col("_home.own").alias("own"),
-    )
-    homes = cut_lineage(homes)
-    cols = ["email", "island", "at", "seq", "s_us", "e_us", "station_start", "station_end", "pre", "own", "fixed_ok"]
-    previous = None
-    changed = None
-    for _ in range(max(2, passes)):
-        if previous is None:
-            fed = homes.withColumn("fixed_ok", F.lit(False))
-        else:
-            fed = homes.join(previous.select("seq", F.col("ok").alias("fixed_ok")), "seq", "left").withColumn(
-                "fixed_ok", F.coalesce("fixed_ok", F.lit(False)))
-        decided = cut_lineage(
-            fed.select(*cols).groupBy("email", "island", "at").applyInPandas(_replay_day, FOLD_SCHEMA)
-        )
-        if previous is not None:
-            changed = cut_lineage(
-                decided.join(previous.select("seq", F.col("ok").alias("_was")), "seq")
-                .where(F.col("ok") != F.col("_was")).select("seq")
-            )
-            if changed.isEmpty():
-                return decided.select("seq", "reason")
-        previous = decided
-    # Not settled within the pass limit: replay the islands that still
-    # change whole, which is exact.
-    unsettled = rows.join(changed, "seq", "left_semi").select("email", "island").distinct()
-    again = (
-        rows.join(unsettled, ["email", "island"], "left_semi")
-        .select("email", "island", "seq", "s_us", "e_us", "station_start", "station_end", "pre")
-        .groupBy("email", "island").applyInPandas(_replay_island, FOLD_SCHEMA)
-    )
-    settled = decided.join(again.select("seq"), "seq", "left_anti")
-    return settled.select("seq", "reason").unionByName(again.select("seq", "reason"))
-
-
-_KEPT = "array<struct<s:bigint,e:bigint,ss:bigint,se:bigint>>"
-_OUT = "array<struct<seq:bigint,reason:string>>"
-
-
-def _replay_in_jvm(crowded: DataFrame) -> DataFrame:
-    """Replay islands with an ``aggregate`` fold over their trips in seq order."""
-    trips = F.array_sort(
-        F.collect_list(F.struct(
-            F.col("seq"), F.col("s_us").alias("s"), F.col("e_us").alias("e"),
-            F.col("station_start").alias("ss"), F.col("station_end").alias("se"), F.col("pre"),
-        ))
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        clash = F.coalesce(F.exists(acc["kept"], lambda t: (t["s"] < x["e"]) & (t["e"] > x["s"])), F.lit(False))
-        same = F.coalesce(
-            F.exists(
-                acc["kept"],
-                lambda t: (t["s"] == x["s"]) & (t["e"] == x["e"]) & (t["ss"] == x["ss"]) & (t["se"] == x["se"]),
-            ),
-            F.lit(False),
-        )
-        admit = x["pre"] | ~clash
-        reason = F.when(same, F.lit("duplicate")).when(clash, F.lit("overlap"))
-        kept = F.when(
-            admit,
-            F.concat(acc["kept"], F.array(F.struct(x["s"].alias("s"), x["e"].alias("e"), x["ss"].alias("ss"), x["se"].alias("se")))),
-        ).otherwise(acc["kept"])
-        out = F.when(x["pre"], acc["out"]).otherwise(
-            F.concat(acc["out"], F.array(F.struct(x["seq"].alias("seq"), reason.alias("reason"))))
-        )
-        return F.struct(kept.alias("kept"), out.alias("out"))
-
-    start = F.struct(F.array().cast(_KEPT).alias("kept"), F.array().cast(_OUT).alias("out"))
-    folded = crowded.groupBy("email", "island").agg(F.aggregate(trips, start, step).alias("_r"))
-    return folded.select(F.explode("_r.out").alias("_o")).select("_o.seq", "_o.reason")
+        trips = pa.Table.from_batches([batch])
+        rider, reasons = _reasons(trips)
+        start, end = trips["s_us"].to_numpy(), trips["e_us"].to_numpy()
+        edge = (rider == rider[0]) & (start < start[0] + DAY_US) | (rider == rider[-1]) & (end > start[-1])
+        yield from (trips.append_column("slot", pa.array(np.full(len(edge), task + number)))
+                    .append_column("edge", pa.array(edge))
+                    .append_column("reason", pa.array(reasons, pa.string())).to_batches())
+
+
+def _decide_again(trips: pa.Table) -> pa.Table:
+    """Decide one slot with the admitted trips that reach into it from others."""
+    _, reasons = _reasons(trips)
+    decided = trips.set_column(trips.column_names.index("reason"), "reason", pa.array(reasons, pa.string()))
+    return decided.filter(pa.array(~trips["guest"].to_numpy()))
+
+
+def _guests(edges: DataFrame, spans: DataFrame) -> DataFrame:
+    """Admitted trips for each other slot that they reach into."""
+    out = edges.where("reason is null").withColumnRenamed("slot", "_home").withColumn(
+        "_day", F.explode(F.sequence(F.to_date("time_start"), F.to_date("time_end"))))
+    met = out.join(spans, ["email", "_day"]).where("slot != _home and time_start < _until and time_end > _from")
+    return met.dropDuplicates(["slot", "seq"]).withColumn("guest", F.lit(True)).select(*edges.columns)
+
+
+def _replay(candidates: DataFrame) -> DataFrame:
+    """``candidates`` with the ``reason`` why each trip is refused, or NULL."""
+    key = ["email", "s_us", "seq"]
+    ordered = candidates.withColumn("guest", F.lit(False)).repartitionByRange(*key).sortWithinPartitions(*key)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    schema = f"{fields}, slot bigint, edge boolean, reason string"
+    decided = cut_lineage(ordered.mapInArrow(_decide_slots, schema))
+
+    edges = decided.where("edge")
+    until = F.to_date("_until")
+    spans = edges.groupBy("email", "slot").agg(F.min("time_start").alias("_from"), F.max("time_end").alias("_until")).withColumn(
+        "_day", F.explode(F.array_distinct(F.array(F.to_date("_from"), F.date_sub(until, 1), until))))
+    spans = cut_lineage(spans)
+    rounds, redone = [decided], []
+    told = decided.where("false")
+    while True:
+        guests = cut_lineage(_guests(edges, spans))
+        both = guests.select("slot", "seq").unionAll(told.select("slot", "seq"))
+        changed = cut_lineage(both.groupBy("slot", "seq").count().where("count = 1").select("slot").distinct())
+        if changed.isEmpty():
+            break
+        fed = decided.unionByName(guests).join(changed, "slot", "left_semi")
+        again = cut_lineage(fed.groupBy("slot").applyInArrow(_decide_again, schema))
+        edges = cut_lineage(edges.join(changed, "slot", "left_anti").unionByName(again.where("edge")))
+        redone.append(changed.withColumn("_round", F.lit(len(rounds))))
+        rounds.append(again)
+        told = guests
+    if not redone:
+        return decided
+    # Of every slot, the decisions of its last round count.
+    last = redone[0]
+    for more in redone[1:]:
+        last = last.unionAll(more)
+    last = last.groupBy("slot").agg(F.max("_round").alias("_round"))
+    result = decided.join(last, "slot", "left_anti")
+    for number, again in enumerate(rounds[1:], 1):
+        result = result.unionByName(again.join(last.where(F.col("_round") == number), "slot", "left_semi"))
+    return result
 
 
 def _day_span(start: Column, end: Column) -> Column:
@@ -356,36 +250,32 @@ def _day_span(start: Column, end: Column) -> Column:
 
 
 def _late_reasons(others: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Reasons for requests outside the replay: overlap, unknown_station or none.
+    """``others``, the requests outside the replay, with their reason: overlap, unknown_station or none.
 
-    ``admitted`` holds proper admitted trips (seq, email, s_us, e_us, times).
-    Both sides are exploded to the calendar days they touch and joined on
-    (rider, day), so the hot rider is spread over its days.
+    ``admitted`` holds proper admitted trips. Both sides are exploded to the
+    calendar days they touch and joined on (rider, day). Admitted trips of a
+    rider do not overlap, so a day has few of them; the requests of a busy
+    day are spread over several keys.
     """
-    a = admitted.select(
-        F.col("email").alias("_a_email"),
-        F.col("seq").alias("_a_seq"),
-        F.col("s_us").alias("_a_s"),
-        F.col("e_us").alias("_a_e"),
-        F.explode(_day_span(F.col("time_start"), F.col("time_end"))).alias("_a_day"),
-    )
+    a = _for_all_parts(admitted.select(
+        F.col("email"), F.col("seq").alias("_a_seq"), F.col("s_us").alias("_a_s"), F.col("e_us").alias("_a_e"),
+        F.explode(_day_span(F.col("time_start"), F.col("time_end"))).alias("_day")))
     days = (
         F.when(F.col("_proper"), _day_span(F.col("time_start"), F.col("time_end")))
         .when(F.col("time_start").isNotNull(), F.array(F.to_date("time_start")))
         .when(F.col("time_end").isNotNull(), F.array(F.to_date("time_end")))
     )
-    o = others.select("seq", "email", "s_us", "e_us", "_proper", F.explode(days).alias("_day"))
+    o = _spread(others.select("seq", "email", "s_us", "e_us", "_proper", F.explode(days).alias("_day")))
     s, e = F.col("s_us"), F.col("e_us")
     hit = (
         F.when(F.col("_proper"), (F.col("_a_s") < e) & (F.col("_a_e") > s))
         .when(s.isNotNull(), (F.col("_a_s") <= s) & (s < F.col("_a_e")))
         .otherwise((F.col("_a_s") < e) & (e <= F.col("_a_e")))
     )
-    cond = (o["email"] == a["_a_email"]) & (o["_day"] == a["_a_day"]) & (a["_a_seq"] < o["seq"]) & hit
-    clashes = o.join(a, cond, "left_semi").select("seq").distinct().withColumn("_clash", F.lit(True))
-    out = others.join(clashes, "seq", "left")
-    reason = F.when(F.col("_clash").isNotNull(), F.lit("overlap")).when(~F.col("_stations_ok"), F.lit("unknown_station"))
-    return out.select("seq", reason.alias("reason"))
+    same_day = (o["email"] == a["email"]) & (o["_day"] == a["_day"]) & (o["_part"] == a["_part"])
+    clashes = o.join(a, same_day & (F.col("_a_seq") < o["seq"]) & hit, "left_semi").select("seq").distinct()
+    reason = F.when(F.col("_clash"), "overlap").when(~F.col("_stations_ok"), "unknown_station")
+    return others.join(clashes.withColumn("_clash", F.lit(True)), "seq", "left").withColumn("reason", reason)
 
 
 def admit_journeys(
@@ -400,54 +290,23 @@ def admit_journeys(
     ``admitted_before`` is an earlier trip table whose trips all have a lower
     ``seq`` than every request here.
     """
-    # Three reliable checkpoints keep the plan linear: each intermediate is
-    # read by several branches, which would otherwise each recompute it.
     judged = cut_lineage(_stateless(requests, riders, stations))
-    early = judged.where(F.col("_early").isNotNull()).select("seq", F.col("_early").alias("reason"))
+    early = judged.where(F.col("_early").isNotNull()).withColumn("reason", F.col("_early"))
     passing = judged.where(F.col("_early").isNull())
-    cands = passing.where(F.col("_proper") & F.col("_stations_ok"))
-    others = passing.where(~(F.col("_proper") & F.col("_stations_ok")))
-
-    cand_cols = ["seq", "email", "time_start", "time_end", "s_us", "e_us", "station_start", "station_end"]
-    pool = cands.select(*cand_cols, F.lit(False).alias("pre"))
-    if admitted_before is not None:
-        before = (
-            admitted_before.select(*TRIP_COLS)
-            .where(F.col("time_start").isNotNull() & F.col("time_end").isNotNull())
-            .withColumn("s_us", micros("time_start"))
-            .withColumn("e_us", micros("time_end"))
-            .select(*cand_cols, F.lit(True).alias("pre"))
-        )
-        pool = pool.unionByName(before)
-    islands = cut_lineage(_islands(pool))
+    ordered = F.col("_proper") & F.col("_stations_ok")
 
-    alone = islands.where((F.col("island_size") == 1) & ~F.col("pre")).select(
-        "seq", F.lit(None).cast("string").alias("reason")
-    )
-    crowded = islands.where(F.col("island_size") > 1).select(
-        "email", "island", "island_size", "seq", "s_us", "e_us", "station_start", "station_end", "pre"
-    )
-    in_jvm = _replay_in_jvm(crowded.where(F.col("island_size") <= LARGE_ISLAND))
-    large = crowded.where(F.col("island_size") > LARGE_ISLAND)
-    decided = alone.unionByName(in_jvm)
-    if not large.isEmpty():
-        decided = decided.unionByName(_replay_by_day(large))
-    decided = cut_lineage(decided)
-
-    admitted_new = cands.join(decided.where(F.col("reason").isNull()).select("seq"), "seq", "left_semi")
-    admitted = admitted_new.select("seq", "email", "time_start", "time_end", "s_us", "e_us")
+    pool = passing.where(ordered).select(*TRIP_COLS, "s_us", "e_us", F.lit(False).alias("pre"))
     if admitted_before is not None:
-        admitted = admitted.unionByName(
-            admitted_before.select("seq", "email", "time_start", "time_end")
-            .where(F.col("time_start").isNotNull() & F.col("time_end").isNotNull())
-            .withColumn("s_us", micros("time_start"))
-            .withColumn("e_us", micros("time_end"))
-        )
-    late = _late_reasons(others, admitted)
-
-    reasons = early.unionByName(decided).unionByName(late)
-    out = requests.select(*TRIP_COLS).join(reasons, "seq", "left")
-    return out.withColumn("ok", F.col("reason").isNull()).select(*TRIP_COLS, "ok", "reason")
+        before = admitted_before.where("time_start is not null and time_end is not null")
+        pool = pool.unionByName(before.select(
+            *TRIP_COLS, micros("time_start").alias("s_us"), micros("time_end").alias("e_us"), F.lit(True).alias("pre")))
+    decided = _replay(pool)
+    late = _late_reasons(passing.where(~ordered), decided.where("reason is null"))
+
+    out = early.select(*TRIP_COLS, "reason")
+    for part in (decided.where("not pre"), late):
+        out = out.unionByName(part.select(*TRIP_COLS, "reason"))
+    return out.select(*TRIP_COLS, F.col("reason").isNull().alias("ok"), "reason")
 
 
 def admitted_trips(judged: DataFrame) -> DataFrame:

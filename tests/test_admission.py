@@ -76,42 +76,41 @@ def test_random_feeds(spark, feed):
     assert got == expected
 
 
-def test_large_island_path(spark, small, monkeypatch):
-    import farebox.operators.journeys as journeys
-
-    monkeypatch.setattr(journeys, "LARGE_ISLAND", 1)
-    _check(spark, small)
-
-
-def test_hot_rider_path(spark, small, monkeypatch):
-    import farebox.operators.journeys as journeys
-
-    monkeypatch.setattr(journeys, "HOT_RIDER_ROWS", 20)
-    _check(spark, small)
-
-
 long_trip = st.tuples(st.integers(min_value=0, max_value=4 * 24 * 60), st.integers(min_value=1, max_value=24 * 60),
                       st.sampled_from([1, 2, None]))
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(long_trip, min_size=2, max_size=60), st.sampled_from([2, 50]))
-def test_day_by_day_replay(spark, monkeypatch, feed, passes):
-    # One made-up rider with dense, long and midnight-crossing trips, all in
-    # one island, replayed day by day (with few passes, the whole-island
-    # fallback settles what is left).
-    import farebox.operators.journeys as journeys
-
-    monkeypatch.setattr(journeys, "LARGE_ISLAND", 1)
-    monkeypatch.setattr(journeys, "DAY_PASSES", passes)
+@given(st.lists(long_trip, min_size=2, max_size=60), st.sampled_from([1, 3, 10]))
+def test_trips_across_slots(spark, feed, slot):
+    # One made-up rider with dense, long and midnight-crossing trips, cut into slots of very few trips.
     rows = []
     for seq, (start, length, a) in enumerate(feed):
         s = BASE + dt.timedelta(minutes=start)
         rows.append((seq, "r1@example.org", s, s + dt.timedelta(minutes=length), a, a))
-    req = spark.createDataFrame(rows, TABLES["journey"].schema)
-    riders = spark.createDataFrame([(1, "r1@example.org")], "id long, email string")
-    stations = spark.createDataFrame([(1, 1), (2, 1)], "id long, zone long")
-    got = {r.seq: (r.ok, r.reason) for r in admit_journeys(req, riders, stations).collect()}
-    expected, _ = admit_sequentially([dict(zip(["seq", "email", "time_start", "time_end", "station_start",
-                                                "station_end"], r)) for r in rows], {"r1@example.org"}, {1, 2})
+    _check_one_rider(spark, rows, slot)
+
+
+def test_dense_rider_over_many_days(spark):
+    # A made-up group pass: a trip starts every ten minutes for ten days and lasts up to two hours.
+    rows = []
+    for k in range(1440):
+        s = BASE + dt.timedelta(minutes=10 * k)
+        rows.append((k * 577 % 1440, "r1@example.org", s, s + dt.timedelta(minutes=5 + k * 37 % 115), 1, 2))
+    _check_one_rider(spark, rows, 50)
+
+
+def _check_one_rider(spark, rows, slot):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, slot)
+    try:
+        req = spark.createDataFrame(rows, TABLES["journey"].schema)
+        riders = spark.createDataFrame([(1, "r1@example.org")], "id long, email string")
+        stations = spark.createDataFrame([(1, 1), (2, 1)], "id long, zone long")
+        got = {r.seq: (r.ok, r.reason) for r in admit_journeys(req, riders, stations).collect()}
+    finally:
+        spark.conf.set(size, before)
+    names = ["seq", "email", "time_start", "time_end", "station_start", "station_end"]
+    expected, _ = admit_sequentially([dict(zip(names, r)) for r in sorted(rows)], {"r1@example.org"}, {1, 2})
     assert got == expected

@@ -3,6 +3,7 @@ verdict, trip or count lost or repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -10,7 +11,7 @@ import time
 import pyarrow.parquet as pq
 
 from farebox.operators.journeys import admit_journeys, distinct_requests, journey_fares
-from farebox.plans.feed_jobs import admit_increment, all_trips, all_verdicts
+from farebox.plans.feed_jobs import admit_increment, all_trips, all_verdicts, trips_in_reach
 from farebox.sources.tables import load_tables
 from farebox.streaming import feed as S
 
@@ -83,3 +84,15 @@ def test_fares_and_entries_streams(spark, small, tmp_path):
         key = (r.station_start, r.time_start.date())
         counts[key] = counts.get(key, 0) + 1
     assert {(r.station, r.day): r.entries for r in entries} == counts
+
+
+def test_only_trips_in_reach_are_read(spark):
+    # Made-up trips: another month, another rider, and one that a request can clash with.
+    at = lambda month, hour: dt.datetime(2024, month, 5, hour)
+    cols = "seq long, email string, time_start timestamp_ntz, time_end timestamp_ntz"
+    trips = spark.createDataFrame([
+        (1, "a@example.org", at(3, 8), at(3, 9)), (2, "b@example.org", at(5, 8), at(5, 9)),
+        (3, "a@example.org", at(5, 8), at(5, 10))], cols).selectExpr("*", "year(time_start) year", "month(time_start) month")
+    requests = spark.createDataFrame([(4, "a@example.org", at(5, 9), at(5, 11)), (5, None, None, None)], cols)
+    assert [r.seq for r in trips_in_reach(trips, requests).collect()] == [3]
+    assert trips_in_reach(trips, requests.where("seq = 5")).isEmpty()
