@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentations, simhash, token_ids, toxicity
+from farebox.llm import block_names, decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentations, simhash, token_ids, toxicity
 from farebox.llm.fitting import crc_fold
 from farebox.session import new_work_dir
 
@@ -109,3 +109,9 @@ def sampled_document_segmentations(spark: SparkSession, tables_dir: str, tokeniz
     """Two distinct sampled segmentations of every document into SentencePiece pieces."""
     model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     return segmentations.sampled_segmentations(table(spark, tables_dir, "documents"), model, k=2)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the copy that stays, the number of copies and the digest of its text."""
+    copies = block_names.exact_copies(table(spark, tables_dir, "documents"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
