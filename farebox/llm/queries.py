@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import block_names, decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentations, simhash, token_ids, toxicity
+from farebox.llm import block_names, decontamination, line_dedup, personal_data, quality_classifier, quality_rules, segmentations, simhash, token_alignment, token_ids, toxicity
 from farebox.llm.fitting import crc_fold
 from farebox.session import new_work_dir
 
@@ -115,3 +115,12 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """For every document the copy that stays, the number of copies and the digest of its text."""
     copies = block_names.exact_copies(table(spark, tables_dir, "documents"))
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def aligned_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the ids of two tokenizers meet in every document, with a digest of the aligned groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.aligned_tokens(
+        table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
