@@ -17,6 +17,7 @@ however common a pair is, and every document is then described from its chunk.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -37,7 +38,7 @@ from farebox.session import new_work_dir
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Aligned words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 CHUNKS_SCHEMA = ("chunk bigint, ids array<bigint>, words_in array<bigint>, words binary, groups array<string>, "
                  "sizes binary, links binary, pairs array<bigint>, counts array<bigint>")
 ALIGNED_SCHEMA = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
@@ -95,7 +96,7 @@ def _piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
 
 @lru_cache(maxsize=1)
 def word_aligner(byte_level_json: str, piece_model: bytes) -> Callable[[list[str]], list[tuple | None]]:
-    """A function from texts to (n_a, n_b, n_groups, groups, links), where links are numbers a << 32 | b.
+    """A function from texts to (n_a, n_b, n_groups, groups, links), where links are 64-bit numbers a << 32 | b.
 
     A text with a space before it is what both tokenizers encode. The result is
     None where the tokens of either do not spell exactly that.
@@ -111,7 +112,7 @@ def word_aligner(byte_level_json: str, piece_model: bytes) -> Callable[[list[str
         if b"".join(in_a) != spelled or b"".join(in_b) != spelled:
             return None
         groups, n_groups, links = align_ids(a, b, list(map(len, in_a)), list(map(len, in_b)))
-        return len(a), len(b), n_groups, groups, [x << 32 | y for x, y in links]
+        return len(a), len(b), n_groups, groups, array("q", [x << 32 | y for x, y in links]).tobytes()
 
     def aligned(texts: list[str]) -> list[tuple | None]:
         new = [t for t in texts if t not in known]
@@ -140,15 +141,15 @@ def _chunk(number: int, ids: list, texts: list[list[str]], aligned: Callable) ->
         # A text with a word that is not spelled exactly has no tokens at all.
         bad = np.diff(np.r_[0, np.cumsum(broken[codes])][np.r_[0, ends]]) > 0
         codes, lengths = codes[~np.repeat(bad, lengths)], np.where(bad, 0, lengths)
-        found = [f or (0, 0, 0, "", []) for f in found]
-    links = np.array([x for f in found for x in f[4]], dtype=np.int64)
+        found = [f or (0, 0, 0, "", b"") for f in found]
+    links = np.frombuffer(b"".join([f[4] for f in found]), dtype=np.int64)
     pairs, places = np.unique(links, return_inverse=True)
-    n_links = np.array([len(f[4]) for f in found], dtype=np.int64)
+    n_links = np.array([len(f[4]) // 8 for f in found], dtype=np.int64)
     times = np.repeat(np.bincount(codes, minlength=len(found)), n_links)
     counts = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(counts, places, times)
     return {"chunk": number, "ids": ids, "words_in": lengths, "words": codes.astype("<i4").tobytes(),
-            "groups": [f[3] for f in found], "sizes": np.array([(*f[:3], len(f[4])) for f in found], dtype="<i8").tobytes(),
+            "groups": [f[3] for f in found], "sizes": np.array([(*f[:3], len(f[4]) // 8) for f in found], dtype="<i8").tobytes(),
             "links": places.astype("<i4").tobytes(), "pairs": pairs, "counts": counts}
 
 
@@ -218,7 +219,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   chunk_chars: int = 4_000_000) -> DataFrame:
+                   chunk_chars: int = 2_000_000) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every row of ``docs``.
 
     Returns the id and
