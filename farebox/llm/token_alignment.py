@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,16 +40,18 @@ _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Aligned words that a worker remembers.
 REMEMBERED = 200_000
-CHUNKS_SCHEMA = ("chunk bigint, ids array<bigint>, words_in array<bigint>, words binary, groups array<string>, "
-                 "sizes binary, links binary, pairs array<bigint>, counts array<bigint>")
+CHUNKS_SCHEMA = ("chunk bigint, ids array<bigint>, words_in array<bigint>, words binary, sizes binary, links binary, "
+                 "steps binary, pairs array<bigint>, counts array<bigint>")
 ALIGNED_SCHEMA = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
                   "count_sum bigint, groups string")
 
 
-def align_ids(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """The groups as text (``a1,a2|b1;a3|b2``), their number, and the linked pairs (id of A, id of B).
+def align_ids(a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[int, int]], bytes]:
+    """The links (token of A, token of B, numbered from 0) of two token lists, given the tokens' sizes in bytes.
 
-    The sizes of the tokens, in bytes, must add up to the same length.
+    Each link also has a step that says what is new in it: the token of A (1),
+    the token of B (2), or both (3), which starts a group. Both lists must add
+    up to the same length.
     """
     ends_a, ends_b, end = {}, {}, 0
     for k, size in enumerate(a_sizes, 1):
@@ -58,23 +61,46 @@ def align_ids(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]
     for k, size in enumerate(b_sizes, 1):
         end += size
         ends_b[end] = k
-    groups, links, i, j = [], [], 0, 0
+    links, steps, i, j = [], bytearray(), 0, 0
     for cut in sorted(ends_a.keys() & ends_b.keys()):
         i2, j2 = ends_a[cut], ends_b[cut]
-        groups.append(f"{','.join(map(str, a[i:i2]))}|{','.join(map(str, b[j:j2]))}")
+        links.append((i, j))
+        steps.append(3)
         # The token that ends first meets nothing further on.
         end_a, end_b = a_sizes[i], b_sizes[j]
-        links.append((a[i], b[j]))
         while i + 1 < i2 or j + 1 < j2:
             if end_a < end_b:
                 i += 1
                 end_a += a_sizes[i]
+                steps.append(1)
             else:
                 j += 1
                 end_b += b_sizes[j]
-            links.append((a[i], b[j]))
+                steps.append(2)
+            links.append((i, j))
         i, j = i2, j2
-    return ";".join(groups), len(groups), links
+    return links, bytes(steps)
+
+
+def group_text(a: list[str], b: list[str], steps: bytes) -> str:
+    """The groups of linked ids as ``a1,a2|b1;a3|b2``."""
+    groups: list[tuple[list[str], list[str]]] = []
+    for x, y, step in zip(a, b, steps):
+        if step == 3:
+            groups.append(([x], [y]))
+        else:
+            groups[-1][step - 1].append(x if step == 1 else y)
+    return ";".join([f"{','.join(left)}|{','.join(right)}" for left, right in groups])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes each that hold the largest; the width comes first."""
+    width = next(w for w in (1, 2, 4, 8) if int(numbers.max(initial=0)) < 1 << 8 * w)
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=f"<u{packed[0]}", offset=1).astype(np.int64)
 
 
 def _byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -96,7 +122,7 @@ def _piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
 
 @lru_cache(maxsize=1)
 def word_aligner(byte_level_json: str, piece_model: bytes) -> Callable[[list[str]], list[tuple | None]]:
-    """A function from texts to (n_a, n_b, n_groups, groups, links), where links are 64-bit numbers a << 32 | b.
+    """A function from texts to (links, steps), where a link is a 64-bit number, id of A << 32 | id of B.
 
     A text with a space before it is what both tokenizers encode. The result is
     None where the tokens of either do not spell exactly that.
@@ -111,8 +137,8 @@ def word_aligner(byte_level_json: str, piece_model: bytes) -> Callable[[list[str
         in_a, in_b = [of_a[i] for i in a], [of_b[i] for i in b]
         if b"".join(in_a) != spelled or b"".join(in_b) != spelled:
             return None
-        groups, n_groups, links = align_ids(a, b, list(map(len, in_a)), list(map(len, in_b)))
-        return len(a), len(b), n_groups, groups, array("q", [x << 32 | y for x, y in links]).tobytes()
+        links, steps = align_ids(list(map(len, in_a)), list(map(len, in_b)))
+        return array("q", [a[i] << 32 | b[j] for i, j in links]).tobytes(), steps
 
     def aligned(texts: list[str]) -> list[tuple | None]:
         new = [t for t in texts if t not in known]
@@ -141,25 +167,24 @@ def _chunk(number: int, ids: list, texts: list[list[str]], aligned: Callable) ->
         # A text with a word that is not spelled exactly has no tokens at all.
         bad = np.diff(np.r_[0, np.cumsum(broken[codes])][np.r_[0, ends]]) > 0
         codes, lengths = codes[~np.repeat(bad, lengths)], np.where(bad, 0, lengths)
-        found = [f or (0, 0, 0, "", b"") for f in found]
-    links = np.frombuffer(b"".join([f[4] for f in found]), dtype=np.int64)
+        found = [f or (b"", b"") for f in found]
+    links = np.frombuffer(b"".join([links for links, _ in found]), dtype=np.int64)
     pairs, places = np.unique(links, return_inverse=True)
-    n_links = np.array([len(f[4]) // 8 for f in found], dtype=np.int64)
+    n_links = np.array([len(steps) for _, steps in found], dtype=np.int64)
     times = np.repeat(np.bincount(codes, minlength=len(found)), n_links)
     counts = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(counts, places, times)
-    return {"chunk": number, "ids": ids, "words_in": lengths, "words": codes.astype("<i4").tobytes(),
-            "groups": [f[3] for f in found], "sizes": np.array([(*f[:3], len(f[4]) // 8) for f in found], dtype="<i8").tobytes(),
-            "links": places.astype("<i4").tobytes(), "pairs": pairs, "counts": counts}
+    return {"chunk": number, "ids": ids, "words_in": lengths, "words": _packed(codes), "sizes": _packed(n_links),
+            "links": _packed(places), "steps": b"".join([steps for _, steps in found]), "pairs": pairs, "counts": counts}
 
 
 def aligned_chunks(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int) -> DataFrame:
     """Chunks of about ``chunk_chars`` characters of ``docs`` (id, text), or of one longer document."""
     context = docs.sparkSession.sparkContext
     models = context.broadcast((Path(byte_level_file).read_text(encoding="utf-8"), Path(piece_file).read_bytes()))
-    kinds = {"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "words_in": pa.list_(pa.int64()), "words": pa.binary(),
-             "groups": pa.list_(pa.string()), "sizes": pa.binary(), "links": pa.binary(), "pairs": pa.list_(pa.int64()),
-             "counts": pa.list_(pa.int64())}
+    numbers, blob = pa.list_(pa.int64()), pa.binary()
+    kinds = {"chunk": pa.int64(), "ids": numbers, "words_in": numbers, "words": blob, "sizes": blob, "links": blob,
+             "steps": blob, "pairs": numbers, "counts": numbers}
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = word_aligner(*models.value)
@@ -198,23 +223,25 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {c: batch[c][k] for c in batch.schema.names}
-            codes = np.frombuffer(row["words"].as_py(), dtype="<i4")
-            sizes = np.frombuffer(row["sizes"].as_py(), dtype="<i8").reshape(-1, 4)
-            links = np.frombuffer(row["links"].as_py(), dtype="<i4")
-            ends = np.cumsum(sizes[:, 3])
-            figures = [*sizes.T]
-            for name in ("best", "totals"):
-                # Figures of pairs, summed over the links of each word.
-                of_pair = row[name].values.to_numpy(zero_copy_only=False).astype(np.int64) if len(links) else np.zeros(0, np.int64)
-                figures.append(np.diff(np.r_[0, np.cumsum(of_pair[links])][np.r_[0, ends]]))
+            codes, links = _unpacked(row["words"].as_py()), _unpacked(row["links"].as_py())
+            steps = np.frombuffer(row["steps"].as_py(), dtype=np.uint8)
+            ends = np.r_[0, np.cumsum(_unpacked(row["sizes"].as_py()))]
             stops = np.r_[0, np.cumsum(row["words_in"].values.to_numpy())]
-            columns = [np.diff(np.r_[0, np.cumsum(f[codes])][stops]) for f in figures]
-            groups = row["groups"].values.to_pylist()
+            pair, totals, best = [row[c].values.to_numpy(zero_copy_only=False).astype(np.int64)[links] if len(links) else links
+                                  for c in ("told_pairs", "totals", "best")]
+
+            def per_document(of_link: np.ndarray) -> np.ndarray:
+                of_word = np.diff(np.r_[0, np.cumsum(of_link)][ends])
+                return np.diff(np.r_[0, np.cumsum(of_word[codes])][stops])
+
+            figures = [per_document(f.astype(np.int64)) for f in (steps != 2, steps != 1, steps == 3, steps > 0, best, totals)]
+            a, b = list(map(str, (pair >> 32).tolist())), list(map(str, (pair & (1 << 32) - 1).tolist()))
+            groups = [group_text(a[i:j], b[i:j], steps[i:j].tobytes()) for i, j in pairwise(ends.tolist())]
             for start in range(0, len(stops) - 1, 500):
                 end = min(start + 500, len(stops) - 1)
-                texts = [";".join([groups[c] for c in codes[a:b].tolist()]) for a, b in zip(stops[start:end], stops[start + 1:end + 1])]
+                texts = [";".join([groups[c] for c in codes[i:j].tolist()]) for i, j in pairwise(stops[start:end + 1].tolist())]
                 yield pa.record_batch(
-                    [row["ids"].values[start:end], *[pa.array(c[start:end]) for c in columns], pa.array(texts, pa.string())],
+                    [row["ids"].values[start:end], *[pa.array(f[start:end]) for f in figures], pa.array(texts, pa.string())],
                     names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
@@ -245,6 +272,6 @@ def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_co
     asked = chunks.select("chunk", F.explode("pairs").alias("pair"))
     told = asked.join(pair_counts(chunks), "pair").groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("pair", "n", "best"))).alias("told")).select(
-        "chunk", F.col("told.n").alias("totals"), F.col("told.best").alias("best"))
+        "chunk", F.col("told.pair").alias("told_pairs"), F.col("told.n").alias("totals"), F.col("told.best").alias("best"))
     parts = chunks.drop("pairs", "counts").join(told, "chunk", "left")
     return parts.mapInArrow(_describe, ALIGNED_SCHEMA).withColumnRenamed("id", id_col)
