@@ -17,7 +17,6 @@ however common a pair is, and every document is then described from its chunk.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -32,54 +31,35 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from farebox.llm.token_ids import text_encoder
 from farebox.session import new_work_dir
 
 # A single space between two words; both tokenizers start a new token here.
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Aligned words that a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 CHUNKS_SCHEMA = ("chunk bigint, ids array<bigint>, words_in array<bigint>, words binary, sizes binary, links binary, "
                  "steps binary, pairs array<bigint>, counts array<bigint>")
 ALIGNED_SCHEMA = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
                   "count_sum bigint, groups string")
 
 
-def align_ids(a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[int, int]], bytes]:
-    """The links (token of A, token of B, numbered from 0) of two token lists, given the tokens' sizes in bytes.
+def align_ids(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The links of two token lists, given the tokens' sizes in bytes: token of A, token of B (from 0), and step.
 
-    Each link also has a step that says what is new in it: the token of A (1),
-    the token of B (2), or both (3), which starts a group. Both lists must add
-    up to the same length.
+    The step says what is new in a link: the token of A (1), the token of B (2),
+    or both (3), which starts a group. Both lists must add up to the same length.
     """
-    ends_a, ends_b, end = {}, {}, 0
-    for k, size in enumerate(a_sizes, 1):
-        end += size
-        ends_a[end] = k
-    end = 0
-    for k, size in enumerate(b_sizes, 1):
-        end += size
-        ends_b[end] = k
-    links, steps, i, j = [], bytearray(), 0, 0
-    for cut in sorted(ends_a.keys() & ends_b.keys()):
-        i2, j2 = ends_a[cut], ends_b[cut]
-        links.append((i, j))
-        steps.append(3)
-        # The token that ends first meets nothing further on.
-        end_a, end_b = a_sizes[i], b_sizes[j]
-        while i + 1 < i2 or j + 1 < j2:
-            if end_a < end_b:
-                i += 1
-                end_a += a_sizes[i]
-                steps.append(1)
-            else:
-                j += 1
-                end_b += b_sizes[j]
-                steps.append(2)
-            links.append((i, j))
-        i, j = i2, j2
-    return links, bytes(steps)
+    end_a, end_b = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    index_a, index_b = dict(zip(end_a.tolist(), range(len(end_a)))), dict(zip(end_b.tolist(), range(len(end_b))))
+    cuts = sorted(index_a.keys() & index_b.keys())
+    # Inside a group, each stretch between neighbouring ends lies in one token of either list.
+    ends = np.union1d(end_a, end_b)
+    i, j = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+    steps = np.ones(len(ends), dtype=np.uint8)
+    steps[1:][i[1:] == i[:-1]] = 2
+    steps[np.r_[0, np.searchsorted(ends, cuts[:-1]) + 1]] = 3
+    return i, j, steps
 
 
 def group_text(a: list[str], b: list[str], steps: bytes) -> str:
@@ -127,29 +107,49 @@ def word_aligner(byte_level_json: str, piece_model: bytes) -> Callable[[list[str
     A text with a space before it is what both tokenizers encode. The result is
     None where the tokens of either do not spell exactly that.
     """
-    encode = text_encoder(byte_level_json, remembered=0)
-    pieces = SentencePieceProcessor(model_proto=piece_model)
-    of_a, of_b = _byte_level_tokens(Tokenizer.from_str(byte_level_json)), _piece_tokens(pieces)
+    tokenizer, pieces = Tokenizer.from_str(byte_level_json), SentencePieceProcessor(model_proto=piece_model)
+    tokenizer.encode_special_tokens = True
+    of_a, of_b = _byte_level_tokens(tokenizer), _piece_tokens(pieces)
+    a_sizes, b_sizes = np.array(list(map(len, of_a))), np.array(list(map(len, of_b)))
     known: dict[str, tuple | None] = {}
 
-    def align(text: str, a: list[int], b: list[int]) -> tuple | None:
-        spelled = b" " + text.encode("utf-8", "replace")
-        in_a, in_b = [of_a[i] for i in a], [of_b[i] for i in b]
-        if b"".join(in_a) != spelled or b"".join(in_b) != spelled:
-            return None
-        links, steps = align_ids(list(map(len, in_a)), list(map(len, in_b)))
-        return array("q", [a[i] << 32 | b[j] for i, j in links]).tobytes(), steps
+    def learn(rows: list[list[str]]) -> None:
+        """Align rows of words, each row as one text, and remember every word's part."""
+        texts, words = list(map(" ".join, rows)), [w for row in rows for w in row]
+        a = [i for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False) for i in e.ids]
+        b = [i for ids in pieces.encode(texts, num_threads=1) for i in ids]
+        spelled = [b" " + w.encode("utf-8", "replace") for w in words]
+        ends, whole = np.cumsum(list(map(len, spelled))), b"".join(spelled)
+        if b"".join(map(of_a.__getitem__, a)) == whole and b"".join(map(of_b.__getitem__, b)) == whole:
+            a, b = np.array(a), np.array(b)
+            end_a, end_b = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+            exact = all((e[np.searchsorted(e, ends)] == ends).all() for e in (end_a, end_b))
+        else:
+            exact = False
+        if exact:
+            i, j, steps = align_ids(a_sizes[a], b_sizes[b])
+            links, steps = (a[i] << 32 | b[j]).astype("<i8").tobytes(), steps.tobytes()
+            cuts = [0, *np.searchsorted(end_a[i], ends, "right").tolist()]
+            known.update((w, (links[8 * s:8 * e], steps[s:e])) for w, (s, e) in zip(words, pairwise(cuts)))
+        elif len(words) == 1:
+            known[words[0]] = None
+        else:
+            # Some word is not spelled exactly; halving finds it.
+            parts = rows if len(rows) > 1 else [[w] for w in words]
+            learn(parts[:len(parts) // 2])
+            learn(parts[len(parts) // 2:])
 
     def aligned(texts: list[str]) -> list[tuple | None]:
         new = [t for t in texts if t not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = texts
-        for start in range(0, len(new), 20_000):
-            some = new[start:start + 20_000]
-            coded = encode([" " + t for t in some])
-            for text, a, b in zip(some, coded, pieces.encode(some, num_threads=1)):
-                known[text] = align(text, np.frombuffer(a, dtype="<u4").tolist(), b)
+        # White space at the end of a word would merge with the space before the next.
+        loose = [t for t in new if t[0].isspace() or t[-1].isspace()]
+        tidy = [t for t in new if not (t[0].isspace() or t[-1].isspace())]
+        rows = [[t] for t in loose] + [tidy[k:k + 200] for k in range(0, len(tidy), 200)]
+        for start in range(0, len(rows), 50):
+            learn(rows[start:start + 50])
         return list(map(known.__getitem__, texts))
 
     return aligned
