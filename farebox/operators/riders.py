@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.ids import consecutive_ids
 from farebox.functions.text import byte_order, french, full_name
 
 
@@ -21,6 +22,21 @@ def _people(rider: DataFrame) -> DataFrame:
     return rider.select("email", "firstname", "lastname").where(F.col("email").isNotNull())
 
 
+def renewals_due(subscription: DataFrame, offer: DataFrame, as_of: dt.date) -> DataFrame:
+    """(num, email, code, ended_on): riders whose last registered subscription ended by ``as_of`` ask for it again.
+
+    A subscription ends its offer's number of calendar months after its date.
+    Requests get new numbers after the highest of the table, in order of email.
+    """
+    lasting = F.broadcast(offer.where("nb_month is not null").select("code", "nb_month"))
+    registered = subscription.where("status = 'Registered' and email is not null and date_sub is not null").join(lasting, "code")
+    last = registered.groupBy("email").agg(F.max(F.struct(
+        F.add_months("date_sub", F.col("nb_month")).alias("ended_on"), "num", "code")).alias("last"))
+    due = last.where(F.col("last.ended_on") <= F.lit(as_of)).select("email", "last.code", "last.ended_on")
+    top = subscription.agg(F.max("num")).first()[0]
+    return consecutive_ids(due, ["email"], int(top or 0) + 1, "num")
+
+
 def view_user_small_name(rider: DataFrame, max_chars: int = 4) -> DataFrame:
     """Riders whose last name has at most ``max_chars`` characters."""
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.text import byte_order, french
 from farebox.operators import billing as B
+from farebox.operators.accounts import bill_corrections, mark_late_trips, month_closes, year_accounts
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
 
 BILLING_TABLES = ("rider", "journey", "station", "fare_zone", "subscription", "offer", "contract", "service")
@@ -141,15 +142,47 @@ def settle_payments(spark: SparkSession, t: dict[str, DataFrame], trips: DataFra
 
 
 def backfill_and_settle(spark: SparkSession, tables_dir: str, requests_of, name: str,
-                        out_dir: str | None = None) -> tuple[dict, DataFrame, DataFrame]:
+                        out_dir: str | None = None) -> tuple[dict, DataFrame, DataFrame, DataFrame]:
     """Admit the feed, run the backfill, then apply the payment requests made
-    by ``requests_of(tables)``; returns (tables, verdicts, bill table)."""
+    by ``requests_of(tables)``; returns (tables, trips, verdicts, bill table)."""
     t = tables_of(spark, tables_dir, *BILLING_TABLES)
     work = out_folder(spark, name, out_dir)
     _, trips = admit_feed(spark, t, work)
     backfilled = backfill_bills(spark, t, trips, work)
     verdicts, bills = settle_payments(spark, t, trips, backfilled, requests_of(t), work)
-    return t, verdicts, bills
+    return t, trips, verdicts, bills
+
+
+def close_year(spark: SparkSession, t: dict[str, DataFrame], trips: DataFrame, bills: DataFrame, year: int = 2024,
+               as_of: dt.date = AS_OF, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bill December on top of the stored ``trips`` and ``bills``; returns (each rider's account of the year, bill table).
+
+    Stored bills keep their id, amount and status, so closing again changes nothing.
+    """
+    work, december = out_folder(spark, "close_year", out_dir), [(year, 12)]
+    new = B.bill_run(_amounts(t, trips, december, as_of), bills, december, as_of)
+    table = _write_bills(bills.select(*B.BILL_COLS).unionByName(new.select(*B.BILL_COLS)), f"{work}/bill")
+    return year_accounts(table, year), table
+
+
+def late_trip_corrections(spark: SparkSession, tables_dir: str, first: tuple[int, int] = BACKFILL_FIRST,
+                          last: tuple[int, int] = (2024, 11), as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Rider-months billed wrongly because trips arrived after their month was closed, with the amount to correct.
+
+    Whether a trip is admitted depends on earlier arrivals alone, so one
+    admission serves every month: its bills come from the trips that had arrived
+    by its close. Those bills are written and stay as they are. Only months with
+    a late trip of the rider are priced again.
+    """
+    t = tables_of(spark, tables_dir, *BILLING_TABLES)
+    work, months = out_folder(spark, "late_trip_corrections", out_dir), B.month_range(first, last)
+    _, trips = admit_feed(spark, t, work)
+    marked = mark_late_trips(trips, write_read(month_closes(t["journey"], months), f"{work}/closes"))
+    billed = _write_bills(
+        B.bill_run(_amounts(t, marked.where("not late"), months, as_of), _empty_bills(spark), months, as_of), f"{work}/bill")
+    affected = write_read(marked.where("late").select("email", "year", "month").distinct(), f"{work}/affected")
+    owed = _amounts(t, trips.join(affected, ["email", "year", "month"], "left_semi"), months, as_of)
+    return bill_corrections(billed, owed, affected).orderBy(byte_order("email"), "year", "month")
 
 
 def _holders(t: dict[str, DataFrame], bills: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Report jobs over the network, rider and staff tables.
 
 Each job reads only the tables it needs, with their declared schemas, and
-returns the report; none writes anything.
+returns the report; none writes an output table.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.operators import loads, orphans, travel
 from farebox.operators import network as N
 from farebox.operators import riders as R
 from farebox.operators import staff as E
@@ -143,3 +144,16 @@ def list_subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame
     """Timeline of subscriptions and contracts per rider."""
     t = tables_of(spark, tables_dir, "rider", "subscription", "offer", "contract")
     return E.list_subscription_history(t["rider"], t["subscription"], t["offer"], t["contract"])
+
+
+def travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest ride time between every two connected stations, over the stops that pass the bulk load's checks."""
+    t = tables_of(spark, tables_dir, "line_stop", "transit_line", "station", "transport_type")
+    stops = loads.add_station_to_line(t["line_stop"], t["transit_line"], t["station"]).where("ok and pos is not null")
+    return travel.travel_times(stops.select("line", "station", "pos"), t["transit_line"], t["transport_type"], t["station"])
+
+
+def orphan_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails in trips, subscriptions and staff records that no rider has, with the rider who may be meant."""
+    t = tables_of(spark, tables_dir, "journey", "subscription", "employee", "rider")
+    return orphans.orphan_emails(t["journey"], t["subscription"], t["employee"], t["rider"])

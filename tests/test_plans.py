@@ -40,7 +40,7 @@ def test_admission_plans_stay_partitioned(spark, small):
     cands = flagged.where(F.col("_early").isNull() & F.col("_proper") & F.col("_stations_ok")).select(
         "seq", "email", "time_start", "time_end", "s_us", "e_us", "station_start", "station_end",
         F.lit(False).alias("pre"))
-    for df in (flagged, J._islands(cands)):
+    for df in (flagged, J._replay(cands)):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
