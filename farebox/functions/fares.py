@@ -46,13 +46,6 @@ def attach_prefix(df: DataFrame, prefixes: DataFrame, key: str, prefix: str) ->
     return df.join(F.broadcast(p), df[key] == p[f"_{prefix}_z"], "left").drop(f"_{prefix}_z")
 
 
-def span_sum(le_sum_hi: Column, lt_sum_lo: Column, lo: Column, hi: Column) -> Column:
-    """Price of zones in ``[lo, hi]``; 0 when the range is empty or unbounded."""
-    return F.when(lo.isNull() | hi.isNull() | (lo > hi), F.lit(0).cast("decimal(20,2)")).otherwise(
-        (le_sum_hi - lt_sum_lo).cast("decimal(20,2)")
-    )
-
-
 def station_zone_pairs(trips: DataFrame, stations: DataFrame, start: str, end: str) -> DataFrame:
     """Attach ``lo`` / ``hi`` (least and greatest zone, NULL zones skipped).
 

@@ -57,6 +57,10 @@ def rules_of(name: str) -> list[Rule]:
     return sorted(found, key=lambda r: RULE_ORDER.index(r.rule))
 
 
+# Keys over which the rows with one value are dealt.
+SPREAD = 16
+
+
 def _repeated_values(df: DataFrame, col: str) -> DataFrame:
     return (
         df.where(F.col(col).isNotNull())
@@ -74,8 +78,11 @@ def _orphan_values(df: DataFrame, col: str, parent: DataFrame, parent_col: str)
 
 
 def _flag_values(df: DataFrame, col: str, values: DataFrame, flag: str) -> DataFrame:
-    v = values.select(F.col("_val").alias(f"{flag}_val")).withColumn(flag, F.lit(True))
-    joined = df.join(v, df[col] == v[f"{flag}_val"], "left").drop(f"{flag}_val")
+    # Rows with one value, NULL included, are dealt over several keys; the broken values are repeated for each.
+    v = values.select(F.col("_val").alias(f"{flag}_val"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_key"))
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD)).cast("int"))
+    same = (F.col(col) == F.col(f"{flag}_val")) & (F.col("_part") == F.col("_key"))
+    joined = dealt.join(v.withColumn(flag, F.lit(True)), same, "left").drop("_part", "_key", f"{flag}_val")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -255,17 +255,20 @@ def _late_reasons(others: DataFrame, admitted: DataFrame) -> DataFrame:
     ``admitted`` holds proper admitted trips. Both sides are exploded to the
     calendar days they touch and joined on (rider, day). Admitted trips of a
     rider do not overlap, so a day has few of them; the requests of a busy
-    day are spread over several keys.
+    day are spread over several keys. Only the admitted trips of the riders and
+    days that they name are repeated for these keys.
     """
-    a = _for_all_parts(admitted.select(
-        F.col("email"), F.col("seq").alias("_a_seq"), F.col("s_us").alias("_a_s"), F.col("e_us").alias("_a_e"),
-        F.explode(_day_span(F.col("time_start"), F.col("time_end"))).alias("_day")))
     days = (
         F.when(F.col("_proper"), _day_span(F.col("time_start"), F.col("time_end")))
         .when(F.col("time_start").isNotNull(), F.array(F.to_date("time_start")))
         .when(F.col("time_end").isNotNull(), F.array(F.to_date("time_end")))
     )
-    o = _spread(others.select("seq", "email", "s_us", "e_us", "_proper", F.explode(days).alias("_day")))
+    asked = others.select("seq", "email", "s_us", "e_us", "_proper", F.explode(days).alias("_day"))
+    near = admitted.select(
+        "email", F.col("seq").alias("_a_seq"), F.col("s_us").alias("_a_s"), F.col("e_us").alias("_a_e"),
+        F.explode(_day_span(F.col("time_start"), F.col("time_end"))).alias("_day"),
+    ).join(asked.select("email", "_day").distinct(), ["email", "_day"], "left_semi")
+    o, a = _spread(asked), _for_all_parts(near)
     s, e = F.col("s_us"), F.col("e_us")
     hit = (
         F.when(F.col("_proper"), (F.col("_a_s") < e) & (F.col("_a_e") > s))

@@ -2,9 +2,9 @@
 the bill reports.
 
 All of them bill from the *admitted* trip table, so each first runs journey
-admission over the whole feed (see :mod:`farebox.operators.journeys`) and
-writes the trip table partitioned by start month; billing a month then
-reads only that month's files.
+admission over the whole feed (see :mod:`farebox.operators.journeys`). Jobs
+that write bills also write the trip table, partitioned by start month, so
+that billing a month reads only that month's files.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import byte_order, french
 from farebox.operators import billing as B
 from farebox.operators.accounts import bill_corrections, mark_late_trips, month_closes, year_accounts
+from farebox.operators.journeys import admit_journeys, admitted_trips, distinct_requests
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
 
 BILLING_TABLES = ("rider", "journey", "station", "fare_zone", "subscription", "offer", "contract", "service")
@@ -37,11 +38,10 @@ def _write_bills(bills: DataFrame, path: str) -> DataFrame:
 
 
 def rider_amounts_for_month(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 11,
-                            as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
-    """What each rider owes for one month, computed without writing any bill."""
+                            as_of: dt.date = AS_OF) -> DataFrame:
+    """What each rider owes for one month, without writing a table."""
     t = tables_of(spark, tables_dir, *BILLING_TABLES)
-    work = out_folder(spark, "rider_amounts", out_dir)
-    _, trips = admit_feed(spark, t, work)
+    trips = admitted_trips(admit_journeys(distinct_requests(t["journey"]), t["rider"], t["station"]))
     return _amounts(t, trips, [(year, month)], as_of).orderBy(byte_order("email"))
 
 

@@ -15,12 +15,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage that every executor can reach;
-    jobs write their intermediate and output tables below it. When neither the
-    setting nor the context's checkpoint folder is set, a folder below the
-    session's warehouse is taken and registered, so a bare local session works.
+    jobs write their intermediate and output tables below it. A local session
+    without the setting takes a folder below its warehouse; a cluster has to
+    name one, as its machines share no folder by themselves.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_farebox_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,7 +8,7 @@ last committed micro-batch ended:
   ``foreachBatch``: the batch is judged against the trips of the committed
   earlier batches, and the batch's trips and verdicts are written into
   folders of its own batch id (verdicts last, as the commit). A re-run of a
-  batch after a failure overwrites exactly its own output, and requests
+  batch after a failure writes a new attempt beside the old one, and requests
   that already have a verdict – replays – are skipped. Late rows of any age
   are judged like the others: no watermark drops them.
 * **fares** de-duplicates ``seq`` in the streaming state store, prices each

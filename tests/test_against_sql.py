@@ -35,7 +35,6 @@ REPORTS = {
     "list_station_near_user": R.LIST_STATION_NEAR_USER_SQL,
     "list_subscribers": R.LIST_SUBSCRIBERS_SQL,
     "list_subscription": R.LIST_SUBSCRIPTION_SQL,
-    "list_login_employee": E.LIST_LOGIN_EMPLOYEE_SQL,
     "list_not_employee": E.LIST_NOT_EMPLOYEE_SQL,
     "list_subscription_history": E.LIST_SUBSCRIPTION_HISTORY_SQL,
 }
