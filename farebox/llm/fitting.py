@@ -34,6 +34,16 @@ def crc_fold(id_col: Column, folds: int) -> Column:
     return F.crc32(id_col.cast("string").cast("binary")) % folds
 
 
+def hashed_share(column: str, share: float, salt: int = 0) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, by the hash of ``column``.
+
+    The hash has 63 bits, so a sample of some thousand rows is found among any number of rows.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.shiftrightunsigned(F.xxhash64(column, F.lit(salt)), 1) < F.lit(int(share * (1 << 63)))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-3, steps: int = 50) -> tuple[np.ndarray, float]:
     """Weights and intercept of an L2-regularised logistic regression (Newton steps)."""
     n, d = x.shape

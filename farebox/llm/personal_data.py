@@ -15,8 +15,10 @@ which nearly all accepted proposals of held-out documents are true examples.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.boosting import BoostedTrees, fit_boosted_trees
+from farebox.llm.fitting import hashed_share
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A long run of characters is read once: the second choice passes over a run that starts no email.
+EMAIL = re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)|[A-Za-z0-9._%+-]++")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be personal data: an address with spelled-out signs, and digits in groups.
@@ -63,7 +67,7 @@ def strict_spans(text: str) -> list[Span]:
     """(start, kind, end) of the strict formats, in this order; offsets in code points."""
     out: list[Span] = []
     if "@" in text:
-        out += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        out += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
     out += [(m.start(), 1, m.end()) for m in IP.finditer(text)
             if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split("."))]
     for m in CARD.finditer(text):
@@ -111,8 +115,15 @@ def _looser(kind: int, span: str) -> str | None:
     return None
 
 
-def _overlaps(a: Span, spans: list[Span]) -> bool:
-    return any(a[0] < b[2] and b[0] < a[2] for b in spans)
+def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of ``taken``, which are sorted."""
+    starts, reach = [s[0] for s in taken], list(accumulate((s[2] for s in taken), max))
+
+    def free(span: Span) -> bool:
+        before = bisect_left(starts, span[2])
+        return not before or reach[before - 1] <= span[0]
+
+    return list(filter(free, spans))
 
 
 def examples(text: str) -> list[tuple[list[float], int]]:
@@ -123,7 +134,7 @@ def examples(text: str) -> list[tuple[list[float], int]]:
         out.append((span_features(span, before, after), 1))
         if (looser := _looser(kind, span)) is not None:
             out.append((span_features(looser, before, after), 1))
-    out += [(span_features(*_context(text, s[0], s[2])), 0) for s in proposals(text) if not _overlaps(s, strict)]
+    out += [(span_features(*_context(text, s[0], s[2])), 0) for s in _apart(proposals(text), strict)]
     return out
 
 
@@ -134,8 +145,7 @@ def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int
     At most ``sample_spans`` examples reach the driver. Where they lack either
     class, or no threshold is precise enough, nothing is added to the strict finds.
     """
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.where(hashed_share(id_col, sample_docs / max(docs.count(), 1)))
 
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,14 +175,16 @@ def span_finder(model: SpanModel) -> Callable[[str], tuple[list[Span], list[Span
 
     def find(text: str) -> tuple[list[Span], list[Span]]:
         strict = strict_spans(text)
-        more = [s for s in proposals(text) if not _overlaps(s, strict)] if model.trees else []
+        more = _apart(proposals(text), strict) if model.trees else []
         if not more:
             return strict, strict
         scores = model.trees.probability(np.array([span_features(*_context(text, s[0], s[2])) for s in more], dtype=float))
         added: list[Span] = []
         for score, span in sorted(zip(-scores, more)):
-            if -score >= model.threshold and not _overlaps(span, added):
-                added.append(span)
+            at = bisect_left(added, span)
+            # The added spans lie apart, so only the two next to the new one can overlap it.
+            if -score >= model.threshold and _apart([span], added[max(0, at - 1):at + 1]):
+                added.insert(at, span)
         return strict, sorted(strict + added)
 
     return find

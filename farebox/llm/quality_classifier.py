@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.fitting import fit_logistic
+from farebox.llm.fitting import fit_logistic, hashed_share
 
 # Kinds of bytes: 0 other control, 1 space, 2 line end, 3 lower-case letter, 4 upper-case letter, 5 digit,
 # 6 beyond ASCII, 7 sentence punctuation, 8 quotes and brackets, 9 other symbols.
@@ -145,12 +145,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_positive: int = 8000
     ids = trusted.select(F.col(id_col).alias("_trusted_id")).where("_trusted_id is not null").distinct()
     n_ids, n_docs = ids.count(), docs.count()
 
-    def share(column: str, salt: int, wanted: int, total: int) -> Column:
-        return F.pmod(F.xxhash64(column, F.lit(salt)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, wanted / max(total, 1)))
-
-    chosen = ids.where(share("_trusted_id", 1, sample_positive, n_ids))
+    chosen = ids.where(hashed_share("_trusted_id", sample_positive / max(n_ids, 1), 1))
     good = docs.join(chosen, F.col(id_col) == F.col("_trusted_id"), "left_semi")
-    web = docs.where(share(id_col, 2, sample_unlabelled, n_docs))
+    web = docs.where(hashed_share(id_col, sample_unlabelled / max(n_docs, 1), 2))
     p, u = (np.array([r["x"] for r in feature_table(part, text_col).collect()], dtype=np.float64).reshape(-1, N_FEATURES)
             for part in (good, web))
     if min(len(p), len(u)) < 20:

@@ -123,11 +123,12 @@ def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> Callable[[li
 
     Such a tokenizer splits before a single space, so words repeat as whole
     units: each distinct word is encoded once and remembered (at most
-    ``remembered`` words), also for later tasks of the same worker. Texts where a space is tied to other white space are
-    encoded as they are. Strings of special tokens count as ordinary text.
+    ``remembered`` words), also for later tasks of the same worker. Texts where
+    a space is tied to other white space, and texts with the string of a special
+    token, which has an id of its own, are encoded as they are.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     # A byte-level piece has one character for each byte.
     sizes = np.zeros(tokenizer.get_vocab_size(), dtype=np.int64)
     for piece, i in tokenizer.get_vocab().items():
@@ -153,7 +154,7 @@ def text_encoder(tokenizer_json: str, remembered: int = 600_000) -> Callable[[li
         out: list[bytes] = [b""] * len(texts)
         whole, parted = [], []
         for i, text in enumerate(texts):
-            if _TIED_SPACE.search(text):
+            if _TIED_SPACE.search(text) or any(s in text for s in special):
                 whole.append(i)
             else:
                 first, *words = text.split(" ")

@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    decontamination, line_dedup, personal_data, quality_classifier, quality_rules, revisits, segmentations, simhash, token_ids,
+    decontamination, fitting, line_dedup, personal_data, quality_classifier, quality_rules, revisits, segmentations, simhash, token_ids,
     toxicity)
 from farebox.llm.components import connected_components
 
@@ -232,7 +233,7 @@ def test_token_file_holds_the_tokenizers_ids(spark, odd_docs, no_docs, out_dir):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
+    assert 50256 in plain.encode("<|endoftext|> x", add_special_tokens=False).ids
     token_ids.write_token_file(odd_docs, out_dir, file, end_id=2)
     rows = sorted(token_ids.read_token_file(spark, out_dir).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in rows] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 8, 9]
@@ -263,6 +264,31 @@ def test_personal_data_formats(spark, odd_docs, no_docs):
         "size(s.spans) = 0").count() == odd_docs.count()
 
 
+def test_strict_formats_match_their_plain_patterns():
+    email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(6)
+    for text in ["a@b.c_d@e.f", "a@b.c.@d.e"] + ["".join(rng.choice("ab1.@_-% ") for _ in range(40)) for _ in range(20_000)]:
+        found = personal_data.strict_spans(text)
+        assert [(s, e) for s, k, e in found if k == 0] == [m.span() for m in email.finditer(text)]
+        assert [(s, e) for s, k, e in found if k == 1] == [m.span() for m in ip.finditer(text)]
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000, "@" + "a" * 1_000_000, "+1 212 555 0100 " * 60_000])
+def test_long_runs_take_linear_time(text):
+    start = time.process_time()
+    personal_data.examples(text)
+    assert time.process_time() - start < 60
+
+
+def test_samples_are_found_among_any_number_of_rows(spark):
+    rows = spark.range(200_000)
+    assert 1700 < rows.where(fitting.hashed_share("id", 0.01)).count() < 2300
+    assert rows.where(fitting.hashed_share("id", 1.0)).count() == 200_000
+    # 8,000 of 100 billion rows; the bound of the comparison must not round down to nothing.
+    bound = re.findall(r"\d+", str(fitting.hashed_share("id", 8000 / 1e11)))[-1]
+    assert int(bound) / 2 ** 63 == pytest.approx(8e-8)
+
+
 # Benchmark decontamination
 
 def test_reworked_questions_are_found(spark, odd_docs, no_docs):
