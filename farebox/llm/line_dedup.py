@@ -1,11 +1,11 @@
 """Remove repeated lines from a corpus, also where copies differ slightly.
 
-Lines are normalised (case, digits, punctuation). Each distinct line gets a
-128-bit SimHash over its words, longer words weighing more. The SimHash is cut
-into four blocks: lines that differ in up to three bits share at least one
-(pigeonhole), and so do most lines that differ in a few more. Lines that share
-a block are verified by edit similarity. Of each connected group of lines the
-first occurrence stays, in order of document id and line.
+Lines are normalised (case, digits, punctuation). The words of each distinct
+line are dealt into parts by their own hashes, and every part gets a 64-bit
+SimHash, which is one block of the line's fingerprint. A changed word touches
+two parts at most, so by the pigeonhole principle similar lines share a block.
+Lines that share a block are verified by edit similarity. Of each connected
+group of lines the first occurrence stays, in order of document id and line.
 """
 
 from __future__ import annotations
@@ -19,13 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
+from farebox.llm.hot_groups import join_groups
 from farebox.llm.word_arrays import distinct_words, hash_filter, passes
 from farebox.session import cut_lineage
 
-BLOCKS = 4
+# Blocks of a long line; further parts are not needed to find lines like it.
+BLOCKS = 8
+# Lines of up to this many words get one block for each word left out.
+SHORT = 7.5
+# Letters that a block's words must have together to tell lines apart.
+LEAST_LETTERS = 6
 # Digits become 0, ASCII punctuation becomes a space; lower-casing comes first.
 _PLAIN = bytes(48 if 48 <= b < 58 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
-LINES_SCHEMA = "doc_id bigint, line int, hash bigint, blocks array<int>"
+LINES_SCHEMA = "doc_id bigint, line int, hash bigint, blocks array<bigint>"
 
 
 def normalised_lines(text: str | None) -> list[list[bytes]]:
@@ -38,135 +44,208 @@ def line_hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words))
 
 
-def simhash_blocks(lines: list[list[bytes]]) -> np.ndarray:
-    """The four 32-bit SimHash blocks of each line (lines must not be empty)."""
-    codes, distinct = distinct_words([w for words in lines for w in words])
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), dtype=np.uint8).reshape(-1, 16)
-    weight = np.array([max(1, min(len(w) - 3, 12)) for w in distinct], dtype=np.uint16)
-    votes = np.unpackbits(digests, axis=1) * weight[:, None]
-    lengths = np.array([len(words) for words in lines])
-    ends = np.cumsum(lengths)
-
-    def line_sums(of_word: np.ndarray) -> np.ndarray:
-        rows = of_word[codes]
-        return np.array([np.add.reduce(rows[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())])
+def _signs(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """64-bit SimHashes from eight-bit vote counts (eight to a number) and the number of voters."""
+    votes = np.ascontiguousarray(sums).view(np.uint8).reshape(-1, 64).astype(np.int64)
+    return np.packbits(2 * votes > counts[:, None], axis=1).view(np.int64).ravel()
 
-    if lengths.max() * 12 < 1 << 16:
-        # Four 16-bit counts are added at a time; none can run over into the next.
-        sums = line_sums(votes.view(np.uint64)).view(np.uint16)
-    else:
-        sums = line_sums(votes.astype(np.uint64))
-    total = line_sums(weight.astype(np.int64))
-    return np.packbits(2 * sums.astype(np.int64) > total[:, None], axis=1).view(">i4").astype(np.int32)
 
+def simhash_blocks(lines: list[list[bytes]]) -> list[np.ndarray]:
+    """The fingerprint blocks of each line: SimHashes of parts of its words.
 
-def edit_similarity(a: str, b: str) -> float:
+    A line of n words has 4, 8, 16, ... parts, so that a part has two to five
+    words on average. Where n is near a step, the blocks of both sides are
+    given, so that lines of slightly different lengths still meet.
+    """
+    codes, distinct = distinct_words([w for words in lines for w in words])
+    if not len(codes):
+        return [np.array([], dtype=np.int64) for _ in lines]
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct], dtype=np.uint64)
+    part_of = (hashes >> np.uint64(8)).astype(np.int64) & 0x7FFFFFFF
+    votes = np.unpackbits((hashes * np.uint64(0x9E3779B97F4A7C15)).view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
+    letters = np.array([len(w) for w in distinct])
+    lengths = np.array([len(words) for words in lines])
+    starts = np.cumsum(lengths) - lengths
+    owners, blocks = [np.array([], dtype=np.int64)], [np.array([], dtype=np.int64)]
+
+    for n in range(2, int(SHORT / 0.9) + 1):
+        rows = np.flatnonzero(lengths == n)
+        words = codes[starts[rows][:, None] + np.arange(n)]
+        for k in range(n if len(rows) else 0):
+            rest = np.delete(words, k, axis=1)
+            telling = letters[rest].sum(axis=1) >= LEAST_LETTERS
+            owners.append(rows[telling])
+            blocks.append(_signs(votes[rest[telling]].sum(axis=1, dtype=np.uint64), np.full(telling.sum(), n - 1)))
+
+    def step(n: np.ndarray) -> np.ndarray:
+        return np.where(n <= SHORT, -1, np.log2(np.maximum(n, 9) / 9).astype(np.int64))
+
+    low, high = step(lengths * 0.9), step(lengths * 1.1)
+    line_of = np.repeat(np.arange(len(lines)), lengths)
+    for steps, used in ((low, low >= 0), (high, (high > low) & (high >= 0))):
+        part = part_of[codes] % (4 << np.maximum(steps, 0))[line_of]
+        taken = np.flatnonzero(used[line_of] & (part < BLOCKS))
+        if len(taken):
+            keys = np.unique((line_of[taken] * BLOCKS + part[taken]) * len(distinct) + codes[taken])
+            group, code = np.divmod(keys, len(distinct))
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            telling = np.add.reduceat(letters[code], first) >= LEAST_LETTERS
+            sums = np.add.reduceat(votes[code], first, axis=0)
+            owners.append(group[first][telling] // BLOCKS)
+            blocks.append(_signs(sums[telling], np.diff(first, append=len(group))[telling]))
+    owner, block = np.concatenate(owners), np.concatenate(blocks)
+    order = np.argsort(owner, kind="stable")
+    return np.split(block[order], np.searchsorted(owner[order], np.arange(1, len(lines))))
+
+
+def _common_start(a: str, b: str) -> int:
+    """The number of leading characters that two strings share."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     """One less the edit distance of two strings over the length of the longer one.
 
     The distance is computed by Hyyrö's bit-parallel method: one column of the
-    distance table is held in the bits of two integers.
+    distance table is held in the bits of two integers. A similarity that turns
+    out to be below ``least`` may be given as 0.
     """
+    longest = max(len(a), len(b))
+    same = _common_start(a, b)
+    a, b = a[same:][::-1], b[same:][::-1]
+    same = _common_start(a, b)
+    a, b = a[same:], b[same:]
     if len(a) < len(b):
         a, b = b, a
-    if not a:
-        return 1.0
     if not b:
-        return 0.0
+        return 1 - len(a) / longest if longest else 1.0
+    most = (1 - least) * longest + 1e-9
     places: dict[str, int] = {}
     for i, c in enumerate(b):
         places[c] = places.get(c, 0) | 1 << i
     full, top = (1 << len(b)) - 1, 1 << (len(b) - 1)
     plus, minus, distance = full, 0, len(b)
-    for c in a:
+    for left, c in zip(range(len(a) - 1, -1, -1), a):
         match = places.get(c, 0)
         diagonal = (((match & plus) + plus) ^ plus) | match | minus
         up = minus | ~(diagonal | plus)
         down = plus & diagonal
         distance += (up & top != 0) - (down & top != 0)
+        if distance - left > most:
+            return 0.0
         up, down = (up << 1) | 1, down << 1
         plus, minus = (down | ~(diagonal | up)) & full, up & diagonal & full
-    return 1 - distance / len(a)
+    return 1 - distance / longest
+
+
+def _pair_counts(text: str) -> np.ndarray:
+    """How often each pair of neighbouring characters occurs, in 256 bins."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+    return np.bincount((points[:-1] * np.uint32(31) + points[1:]) & np.uint32(255), minlength=256).astype(np.int32)
 
 
-def _occurrences(docs: DataFrame, least_words: int) -> DataFrame:
-    """Every line of at least ``least_words`` words: document, line number, hash, SimHash blocks."""
+def link_similar(texts: list[str], sides: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of places in ``texts`` that connect all texts which are similar enough.
+
+    Texts of the same side are not compared, unless all are of one side. Every
+    edit changes two pairs of neighbouring characters at most, so texts whose
+    pair counts differ by more are passed over without computing the distance.
+    """
+    counts = np.array([_pair_counts(t) for t in texts])
+    lengths = np.array([len(t) for t in texts])
+    one_side = (sides == sides[0]).all()
+    group, found = np.arange(len(texts)), []
+    for y in range(1, len(texts)):
+        apart = np.abs(counts[:y] - counts[y]).sum(axis=1) + np.abs(lengths[:y] - lengths[y])
+        near = apart <= 4 * (1 - similarity) * np.maximum(lengths[:y], lengths[y]) + 1e-6
+        left = np.flatnonzero(near if one_side else near & (sides[:y] != sides[y]))
+        left = left[group[left] != group[y]]
+        while len(left):
+            x = left[0]
+            if edit_similarity(texts[x], texts[y], similarity) >= similarity:
+                found.append((int(x), y))
+                group[group == group[x]] = group[y]
+                left = left[group[left] != group[y]]
+            else:
+                left = left[1:]
+    return found
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Every line that has a word: document, line number, hash, fingerprint blocks."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
                 rows = [(i, k, words) for i, text in zip(part["doc_id"], part["text"])
-                        for k, words in enumerate(normalised_lines(text)) if len(words) >= least_words]
+                        for k, words in enumerate(normalised_lines(text)) if words]
                 if rows:
                     yield pd.DataFrame({
                         "doc_id": pd.array([None if pd.isna(i) else int(i) for i, _, _ in rows], dtype="Int64"),
                         "line": np.array([k for _, k, _ in rows], dtype=np.int32),
                         "hash": np.array([line_hash(w) for _, _, w in rows], dtype=np.uint64).view(np.int64),
-                        "blocks": list(simhash_blocks([w for _, _, w in rows]))})
+                        "blocks": simhash_blocks([w for _, _, w in rows])})
 
     return docs.mapInPandas(measure, LINES_SCHEMA)
 
 
-def _texts_of(docs: DataFrame, hashes: DataFrame, least_words: int) -> DataFrame:
-    """(hash, line) for the distinct lines in ``hashes``, read again from the documents."""
+def _texts_of(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """(hash, text) for the distinct lines in ``hashes``, read again from the documents."""
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_filter(hashes, "hash"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = [w for text in batch["text"] for w in normalised_lines(text) if len(w) >= least_words]
-            known = np.array([line_hash(w) for w in lines], dtype=np.uint64)
+            lines = [b" ".join(w) for text in batch["text"] for w in normalised_lines(text) if w]
+            known = np.array([xxhash.xxh3_64_intdigest(w) for w in lines], dtype=np.uint64)
             found = {int(known[i]): i for i in np.flatnonzero(passes(bitmap.value, known))} if len(known) else {}
             if found:
                 yield pd.DataFrame({
                     "hash": np.array(list(found), dtype=np.uint64).view(np.int64),
-                    "text": [b" ".join(lines[i]).decode("utf-8", "replace") for i in found.values()]})
+                    "text": [lines[i].decode("utf-8", "replace") for i in found.values()]})
 
     return docs.select("text").mapInPandas(find, "hash bigint, text string").groupBy("hash").agg(F.first("text").alias("text"))
 
 
-def _similar_lines(distinct: DataFrame, docs: DataFrame, similarity: float, least_words: int, chunk: int) -> DataFrame:
+def _similar_lines(distinct: DataFrame, docs: DataFrame, similarity: float, chunk: int) -> DataFrame:
     """Links (a, b) that connect all lines which share a block and are similar enough.
 
-    Lines that share a block are dealt into chunks of about ``chunk`` lines,
-    and each pair of chunks is compared by itself. A task therefore holds two
-    chunks at most, and reports only links that join lines it had not joined yet.
+    Blocks that the very same lines share are compared once. Lines that share
+    a block are dealt into chunks of about ``chunk`` lines, and each pair of
+    chunks is compared by itself. A task therefore holds two chunks at most,
+    and reports only links that join lines it had not joined yet.
     """
-    keys = distinct.select("hash", F.posexplode("blocks").alias("place", "block"))
-    sizes = keys.groupBy("place", "block").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(keys.join(sizes, ["place", "block"]).withColumn(
-        "chunks", F.ceil(F.col("n") / chunk).cast("int")))
+    keys = distinct.select("hash", F.explode(F.array_distinct("blocks")).alias("block"))
+    sharing = keys.groupBy("block").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("hash")).alias("who"), F.min("hash").alias("least")).where("n > 1")
+    sizes = sharing.groupBy("n", "who", "least").agg(F.min("block").alias("block")).select("block", "n")
+    shared = cut_lineage(keys.join(sizes, "block").withColumn("chunks", F.ceil(F.col("n") / chunk).cast("int")))
     own = F.pmod(F.xxhash64("hash"), F.col("chunks")).cast("int")
     pairs = shared.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "place", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "hash")
-    task = ["place", "block", "i", "j"]
-    texts = _texts_of(docs, shared.select("hash"), least_words)
+        "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "hash")
+    task = ["block", "i", "j"]
+    texts = _texts_of(docs, shared.select("hash"))
     dealt = pairs.join(texts, "hash").repartition(*task).sortWithinPartitions(*task, "hash")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, members = None, []
 
         def links() -> pd.DataFrame:
-            found, parent = [], list(range(len(members)))
-
-            def root(x: int) -> int:
-                while parent[x] != x:
-                    parent[x] = x = parent[parent[x]]
-                return x
-
-            within = current is not None and current[2] == current[3]
-            for y in range(len(members)):
-                for x in range(y):
-                    if (within or members[x][0] != members[y][0]) and root(x) != root(y):
-                        a, b = members[x][2], members[y][2]
-                        if min(len(a), len(b)) >= similarity * max(len(a), len(b)) and edit_similarity(a, b) >= similarity:
-                            parent[root(y)] = root(x)
-                            found.append((members[x][1], members[y][1]))
+            sides, hashes, texts = zip(*members)
+            found = [(hashes[x], hashes[y]) for x, y in link_similar(list(texts), np.array(sides), similarity)]
             return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
         for batch in batches:
             for row in batch.itertuples(index=False):
-                key = (row.place, row.block, row.i, row.j)
+                key = (row.block, row.i, row.j)
                 if key != current:
                     if len(members) > 1:
                         yield links()
@@ -178,27 +257,29 @@ def _similar_lines(distinct: DataFrame, docs: DataFrame, similarity: float, leas
     return dealt.mapInPandas(verify, "a bigint, b bigint")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, chunk: int = 256) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, chunk: int = 1000) -> DataFrame:
     """(doc_id, line) of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
-    Lines count from 0. Lines of fewer than ``least_words`` words never count
-    as repeats. Documents without an id come first, as one document.
+    Lines count from 0. Lines without a word never count as repeats; lines of
+    one word repeat only exact copies. Documents without an id come first, as
+    one document.
     """
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = cut_lineage(_occurrences(source, least_words))
+    lines = cut_lineage(_occurrences(source))
     place = F.struct("doc_id", "line")
     distinct = cut_lineage(lines.groupBy("hash").agg(
         F.min(place).alias("first"), F.first("blocks").alias("blocks"), F.count("*").alias("n")))
-    groups = connected_components(_similar_lines(distinct, source, similarity, least_words, chunk))
+    groups = connected_components(_similar_lines(distinct, source, similarity, chunk))
     linked = distinct.join(groups.withColumnRenamed("node", "hash"), "hash").select("hash", "root", "first")
     keepers = linked.join(linked.groupBy("root").agg(F.min("first").alias("keep")), "root").select("hash", "keep")
     # Lines that stand alone need no decision.
     decided = distinct.join(keepers, "hash", "left").where("n > 1 or keep is not null").select(
-        "hash", F.coalesce("keep", "first").alias("keep"))
-    return lines.join(decided, "hash").where(~F.col("keep").eqNullSafe(place)).select("doc_id", "line").distinct()
+        "hash", "n", F.coalesce("keep", "first").alias("keep"))
+    return join_groups(lines.select("doc_id", "line", "hash"), decided, ["hash"], "n").where(
+        ~F.col("keep").eqNullSafe(place)).select("doc_id", "line").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                           text_col: str = "text", removed_col: str | None = None) -> DataFrame:
     """``docs`` with all columns, its texts without the lines that repeat an earlier one.
 
@@ -206,7 +287,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     text without repeats stays as it is, NULL included. Rows that share an id
     count as one document: the same lines go from each.
     """
-    repeats = repeated_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), similarity, least_words)
+    repeats = repeated_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), similarity)
     gone = repeats.groupBy("doc_id").agg(F.collect_list("line").alias("_gone")).withColumnRenamed("doc_id", "_gone_from")
     lines = F.split(F.col(text_col), "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))

@@ -132,12 +132,46 @@ def test_repeated_lines_go_and_first_ones_stay(spark, odd_docs, no_docs):
         (1, f"{line}\nshort line\n{other}"), (2, f"short line\n{edited}\nnew"), (3, other), (4, None), (5, ""),
     ], "doc_id bigint, text string")
     got = {r["doc_id"]: (r["text"], r["n"]) for r in line_dedup.remove_repeated_lines(docs, removed_col="n").collect()}
-    assert got == {1: (f"{line}\nshort line\n{other}", 0), 2: ("short line\nnew", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+    assert got == {1: (f"{line}\nshort line\n{other}", 0), 2: ("new", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
     out = line_dedup.remove_repeated_lines(odd_docs)
     assert out.columns == odd_docs.columns and out.count() == odd_docs.count()
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_edited_lines_are_found_as_by_comparing_all_pairs(spark):
+    rng = random.Random(8)
+    lines = [prose(100 + i, rng.choice([2, 4, 7, 8, 12, 20, 45])) for i in range(120)]
+    for line in lines[:100]:
+        words = line.split()
+        at = rng.randrange(len(words))
+        words[at] = rng.choice([words[at] + "x", words[at][1:], rng.choice(WORDS)])
+        lines.append(" ".join(words))
+    rng.shuffle(lines)
+    plain = [b" ".join(line_dedup.normalised_lines(t)[0]).decode() for t in lines]
+    root = list(range(len(lines)))
+    for y in range(len(lines)):
+        for x in range(y):
+            if line_dedup.edit_similarity(plain[x], plain[y]) >= 0.8:
+                old, new = root[y], root[x]
+                root = [new if r == old else r for r in root]
+    first = {r: root.index(r) for r in root}
+    expected = {i for i, r in enumerate(root) if first[r] != i}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()}
+    assert got <= expected and len(got) >= 0.9 * len(expected) > 60
+
+
+def test_texts_passed_over_are_never_similar():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abc ", k=rng.randrange(1, 12))) for _ in range(150)]
+    linked = list(range(len(texts)))
+    for x, y in line_dedup.link_similar(texts, np.zeros(len(texts)), 0.8):
+        linked = [linked[x] if r == linked[y] else r for r in linked]
+    for y in range(len(texts)):
+        for x in range(y):
+            assert linked[x] == linked[y] or line_dedup.edit_similarity(texts[x], texts[y]) < 0.8
+
+
 def test_crowded_blocks_keep_every_link(spark):
     base = prose(30, 80).split()
     lines = [" ".join(base[:-1] + [f"{base[-1]}{chr(97 + i)}"]) for i in range(26)]
