@@ -1,10 +1,12 @@
 """Remove repeated lines from a corpus, also where copies differ slightly.
 
-Lines are normalised (case, digits, punctuation). The words of each distinct
-line are dealt into parts by their own hashes, and every part gets a 64-bit
-SimHash, which is one block of the line's fingerprint. A changed word touches
-two parts at most, so by the pigeonhole principle similar lines share a block.
-Lines that share a block are verified by edit similarity. Of each connected
+Lines are normalised (case, digits, punctuation). The words of each line
+are dealt into parts by their own hashes, and every part gets a 64-bit SimHash,
+which is one block of the line's fingerprint. A changed word touches two parts
+at most, so by the pigeonhole principle the lines still share the other blocks.
+Lines that share a block are verified by edit similarity. Of lines with one
+changed word or letter, or with a tenth of their words changed, 9 in 10 or more
+share a block; where a fifth of the words changed, 6 in 10 do. Of each connected
 group of lines the first occurrence stays, in order of document id and line.
 """
 
@@ -23,11 +25,13 @@ from farebox.llm.hot_groups import join_groups
 from farebox.llm.word_arrays import distinct_words, hash_filter, passes
 from farebox.session import cut_lineage
 
-# Blocks of a long line; further parts are not needed to find lines like it.
-BLOCKS = 8
+# Blocks of a longer line; further parts are not needed to find lines like it.
+BLOCKS = 9
 # Lines of up to this many words get one block for each word left out.
-SHORT = 7.5
-# Letters that a block's words must have together to tell lines apart.
+SHORT = 12.5
+# Different words that a part of a longer line must have to tell lines apart.
+LEAST_WORDS = 3
+# Letters that the remaining words of a short line must have together.
 LEAST_LETTERS = 6
 # Digits become 0, ASCII punctuation becomes a space; lower-casing comes first.
 _PLAIN = bytes(48 if 48 <= b < 58 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
@@ -53,22 +57,23 @@ def _signs(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def simhash_blocks(lines: list[list[bytes]]) -> list[np.ndarray]:
     """The fingerprint blocks of each line: SimHashes of parts of its words.
 
-    A line of n words has 4, 8, 16, ... parts, so that a part has two to five
-    words on average. Where n is near a step, the blocks of both sides are
-    given, so that lines of slightly different lengths still meet.
+    A line of n words has 3, 6, 12, ... parts, so that a part has four to eight
+    words on average. Lines of few parts are dealt several times, by other
+    hashes. Where n is near a step, the blocks of both sides are given, so that
+    lines of slightly different lengths still meet. Short lines get one block
+    for each word left out.
     """
     codes, distinct = distinct_words([w for words in lines for w in words])
     if not len(codes):
         return [np.array([], dtype=np.int64) for _ in lines]
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct], dtype=np.uint64)
-    part_of = (hashes >> np.uint64(8)).astype(np.int64) & 0x7FFFFFFF
     votes = np.unpackbits((hashes * np.uint64(0x9E3779B97F4A7C15)).view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
     letters = np.array([len(w) for w in distinct])
     lengths = np.array([len(words) for words in lines])
     starts = np.cumsum(lengths) - lengths
     owners, blocks = [np.array([], dtype=np.int64)], [np.array([], dtype=np.int64)]
 
-    for n in range(2, int(SHORT / 0.9) + 1):
+    for n in range(2, int(SHORT / 0.95) + 1):
         rows = np.flatnonzero(lengths == n)
         words = codes[starts[rows][:, None] + np.arange(n)]
         for k in range(n if len(rows) else 0):
@@ -78,21 +83,26 @@ def simhash_blocks(lines: list[list[bytes]]) -> list[np.ndarray]:
             blocks.append(_signs(votes[rest[telling]].sum(axis=1, dtype=np.uint64), np.full(telling.sum(), n - 1)))
 
     def step(n: np.ndarray) -> np.ndarray:
-        return np.where(n <= SHORT, -1, np.log2(np.maximum(n, 9) / 9).astype(np.int64))
+        return np.where(n <= SHORT, -1, np.log2(np.maximum(n, 12) / 12).astype(np.int64))
 
-    low, high = step(lengths * 0.9), step(lengths * 1.1)
+    low, high = step(lengths * 0.95), step(lengths * 1.05)
     line_of = np.repeat(np.arange(len(lines)), lengths)
     for steps, used in ((low, low >= 0), (high, (high > low) & (high >= 0))):
-        part = part_of[codes] % (4 << np.maximum(steps, 0))[line_of]
-        taken = np.flatnonzero(used[line_of] & (part < BLOCKS))
-        if len(taken):
-            keys = np.unique((line_of[taken] * BLOCKS + part[taken]) * len(distinct) + codes[taken])
+        parts = (3 << np.maximum(steps, 0))[line_of]
+        for deal in range(-(-BLOCKS // 3)):
+            place = deal * parts + (hashes >> np.uint64(8 * deal + 8)).astype(np.int64)[codes] % parts
+            taken = np.flatnonzero(used[line_of] & (place < BLOCKS))
+            if not len(taken):
+                continue
+            keys = np.sort((line_of[taken] * BLOCKS + place[taken]) * len(distinct) + codes[taken])
+            keys = keys[np.diff(keys, prepend=-1) > 0]
             group, code = np.divmod(keys, len(distinct))
             first = np.flatnonzero(np.diff(group, prepend=-1))
-            telling = np.add.reduceat(letters[code], first) >= LEAST_LETTERS
+            count = np.diff(first, append=len(group))
+            telling = count >= LEAST_WORDS
             sums = np.add.reduceat(votes[code], first, axis=0)
             owners.append(group[first][telling] // BLOCKS)
-            blocks.append(_signs(sums[telling], np.diff(first, append=len(group))[telling]))
+            blocks.append(_signs(sums[telling], count[telling]))
     owner, block = np.concatenate(owners), np.concatenate(blocks)
     order = np.argsort(owner, kind="stable")
     return np.split(block[order], np.searchsorted(owner[order], np.arange(1, len(lines))))
@@ -145,31 +155,62 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - distance / longest
 
 
-def _pair_counts(text: str) -> np.ndarray:
-    """How often each pair of neighbouring characters occurs, in 256 bins."""
+def few_edits(a: str, b: str, most: float, anchor: int = 6, reach: int = 32) -> bool:
+    """Whether a single walk along two strings turns one into the other by at most ``most`` edits.
+
+    At a difference the walk goes on at the nearest place where the next
+    ``anchor`` characters agree again. The edits it counts suffice, though
+    fewer may do, so False leaves the question open.
+    """
+    i = j = edits = 0
+    while True:
+        step = 16
+        while step:
+            if i + step <= len(a) and a[i:i + step] == b[j:j + step]:
+                i, j, step = i + step, j + step, 2 * step
+            else:
+                step //= 2
+        if edits + max(len(a) - i, len(b) - j) <= most:
+            return True
+        best = None
+        for skip in range(min(reach, len(a) - i - anchor + 1)):
+            if best and best[0] <= skip:
+                break
+            at = b.find(a[i + skip:i + skip + anchor], j, j + reach + anchor)
+            if at >= 0 and (best is None or max(skip, at - j) < best[0]):
+                best = max(skip, at - j), i + skip, at
+        if best is None or edits + best[0] > most:
+            return False
+        edits, i, j = edits + best[0], best[1], best[2]
+
+
+def _run_counts(text: str) -> np.ndarray:
+    """How often each run of three characters occurs, in 2048 bins."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    return np.bincount((points[:-1] * np.uint32(31) + points[1:]) & np.uint32(255), minlength=256).astype(np.int32)
+    runs = (points[:-2] * np.uint32(961) + points[1:-1] * np.uint32(31) + points[2:]) & np.uint32(2047)
+    return np.minimum(np.bincount(runs, minlength=2048), 16_000).astype(np.int16)
 
 
 def link_similar(texts: list[str], sides: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Pairs of places in ``texts`` that connect all texts which are similar enough.
 
     Texts of the same side are not compared, unless all are of one side. Every
-    edit changes two pairs of neighbouring characters at most, so texts whose
-    pair counts differ by more are passed over without computing the distance.
+    edit changes three runs of three characters at most, so texts whose counts
+    of runs differ by more are passed over without computing the distance.
     """
-    counts = np.array([_pair_counts(t) for t in texts])
+    counts = np.array([_run_counts(t) for t in texts])
     lengths = np.array([len(t) for t in texts])
     one_side = (sides == sides[0]).all()
     group, found = np.arange(len(texts)), []
     for y in range(1, len(texts)):
-        apart = np.abs(counts[:y] - counts[y]).sum(axis=1) + np.abs(lengths[:y] - lengths[y])
-        near = apart <= 4 * (1 - similarity) * np.maximum(lengths[:y], lengths[y]) + 1e-6
+        apart = np.abs(counts[:y] - counts[y]).sum(axis=1, dtype=np.int64) + np.abs(lengths[:y] - lengths[y])
+        near = apart <= 6 * (1 - similarity) * np.maximum(lengths[:y], lengths[y]) + 1e-6
         left = np.flatnonzero(near if one_side else near & (sides[:y] != sides[y]))
         left = left[group[left] != group[y]]
         while len(left):
             x = left[0]
-            if edit_similarity(texts[x], texts[y], similarity) >= similarity:
+            a, b = texts[x], texts[y]
+            if few_edits(a, b, (1 - similarity) * max(len(a), len(b))) or edit_similarity(a, b, similarity) >= similarity:
                 found.append((int(x), y))
                 group[group == group[x]] = group[y]
                 left = left[group[left] != group[y]]

@@ -123,6 +123,8 @@ def test_edit_similarity_matches_the_distance_table():
     for _ in range(500):
         a, b = ("".join(rng.choices("abé", k=rng.randrange(9))) for _ in range(2))
         assert line_dedup.edit_similarity(a, b) == pytest.approx(1 - distance(a, b) / max(len(a), len(b), 1))
+        most = rng.randrange(6)
+        assert not line_dedup.few_edits(a, b, most, anchor=2) or distance(a, b) <= most
 
 
 def test_repeated_lines_go_and_first_ones_stay(spark, odd_docs, no_docs):
