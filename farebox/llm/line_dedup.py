@@ -6,7 +6,7 @@ which is one block of the line's fingerprint. A changed word touches two parts
 at most, so by the pigeonhole principle the lines still share the other blocks.
 Lines that share a block are verified by edit similarity. Of lines with one
 changed word or letter, or with a tenth of their words changed, 9 in 10 or more
-share a block; where a fifth of the words changed, 6 in 10 do. Of each connected
+share a block; where a fifth of the words changed, about half do. Of each connected
 group of lines the first occurrence stays, in order of document id and line.
 """
 
@@ -30,7 +30,7 @@ BLOCKS = 9
 # Lines of up to this many words get one block for each word left out.
 SHORT = 12.5
 # Different words that a part of a longer line must have to tell lines apart.
-LEAST_WORDS = 3
+LEAST_WORDS = 4
 # Letters that the remaining words of a short line must have together.
 LEAST_LETTERS = 6
 # Digits become 0, ASCII punctuation becomes a space; lower-casing comes first.
