@@ -5,8 +5,9 @@ A request (seq, login, new) asks that the staff member's email become
 match: ``unknown_login``; ``email_taken`` (some rider row holds ``new``,
 the member's own included; NULL is never taken). Then, when no rider holds
 ``old`` nothing changes and the request succeeds; when a journey carries
-``old`` it fails with ``has_journeys``; otherwise every rider, employee,
-contract and subscription email equal to ``old`` becomes ``new``.
+``old`` it fails with ``has_journeys``, when a bill does with ``has_bills``;
+otherwise every rider, employee, contract and subscription email equal to
+``old`` becomes ``new``.
 
 One rename can free an address for a later one, so order matters. The
 state involved is small – one row per address that is some employee's email
@@ -16,9 +17,9 @@ state, never row by row:
 * A request *waits* only for earlier undecided requests that share its
   login or one of its addresses (current or new) **and could still
   succeed**. A request can never succeed when its login's original address
-  carries journeys (that address can never be renamed away, so the login
-  keeps it), when that address is NULL, or when it asks for an address that
-  is held and carries journeys (that address can never be freed). Such
+  carries journeys or bills (that address can never be renamed away, so the
+  login keeps it), when that address is NULL, or when it asks for an address that
+  is held and carries journeys or bills (that address can never be freed). Such
   requests never change anything, so they never make others wait, which
   keeps the chains – and the rounds – short.
 * Each round decides every request that waits for nobody, against the
@@ -31,14 +32,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.spread import join_spread
 from farebox.session import cut_lineage
 
 
-def rename_state(requests: DataFrame, employee: DataFrame, rider: DataFrame, journey: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(addresses, journey_addresses) for the addresses the batch can touch.
+def rename_state(requests: DataFrame, employee: DataFrame, rider: DataFrame, journey: DataFrame,
+                 bills: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(addresses, used addresses) for the addresses the batch can touch.
 
     ``addresses`` has (orig, cur, riders): every employee address and every
     requested address, the rider rows holding it, and where it stands now.
+    The used addresses have (orig, use): the reason why they cannot change.
     """
     values = (
         employee.select(F.col("email").alias("orig"))
@@ -52,12 +56,13 @@ def rename_state(requests: DataFrame, employee: DataFrame, rider: DataFrame, jou
     addresses = values.join(held, "orig", "left").select(
         "orig", F.col("orig").alias("cur"), F.coalesce("riders", F.lit(0)).cast("long").alias("riders")
     )
-    travelled = (
-        journey.select(F.col("email").alias("orig")).where(F.col("orig").isNotNull()).distinct()
-        .join(values, "orig", "left_semi")
-        .withColumn("_journeys", F.lit(True))
+    uses = journey.select(F.col("email").alias("orig"), F.lit(True).alias("_journey"))
+    if bills is not None:
+        uses = uses.unionByName(bills.select(F.col("email").alias("orig"), F.lit(False).alias("_journey")))
+    used = uses.join(values, "orig", "left_semi").groupBy("orig").agg(
+        F.when(F.bool_or("_journey"), F.lit("has_journeys")).otherwise(F.lit("has_bills")).alias("use")
     )
-    return addresses, travelled
+    return addresses, used
 
 
 def rename_emails(
@@ -65,14 +70,16 @@ def rename_emails(
     employee: DataFrame,
     rider: DataFrame,
     journey: DataFrame,
+    bills: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide every request; returns (verdicts, address map orig → final).
 
+    Without ``bills`` only journeys keep an address from changing.
     ``verdicts``: seq, login, ok, reason, email_after.
     """
-    addresses, travelled = rename_state(requests, employee, rider, journey)
+    addresses, used = rename_state(requests, employee, rider, journey, bills)
     addresses = cut_lineage(addresses)
-    travelled = cut_lineage(travelled)
+    used = cut_lineage(used)
     logins = employee.select("login", F.col("email").alias("_orig_email"))
 
     req = requests.join(logins, "login", "left").join(
@@ -85,15 +92,14 @@ def rename_emails(
     # Static test: can this request ever change anything?
     req = (
         req.where(F.col("_known").isNotNull())
-        .join(travelled.select(F.col("orig").alias("_orig_email"), F.col("_journeys").alias("_old_travelled")),
-              "_orig_email", "left")
-        .join(travelled.select(F.col("orig").alias("new"), F.col("_journeys").alias("_new_travelled")), "new", "left")
+        .join(used.select(F.col("orig").alias("_orig_email"), F.col("use").alias("_old_use")), "_orig_email", "left")
+        .join(used.select(F.col("orig").alias("new"), F.col("use").alias("_new_use")), "new", "left")
         .join(addresses.select(F.col("orig").alias("new"), F.col("riders").alias("_new_held")), "new", "left")
     )
     may_change = (
         F.col("_orig_email").isNotNull()
-        & F.col("_old_travelled").isNull()
-        & ~(F.col("_new_travelled").isNotNull() & (F.coalesce(F.col("_new_held"), F.lit(0)) > 0))
+        & F.col("_old_use").isNull()
+        & ~(F.col("_new_use").isNotNull() & (F.coalesce(F.col("_new_held"), F.lit(0)) > 0))
     )
     pending = cut_lineage(req.select("seq", "login", "new", "_orig_email", may_change.alias("_may_change")))
 
@@ -117,16 +123,16 @@ def rename_emails(
         held = addresses.groupBy(F.col("cur").alias("_v")).agg(F.sum("riders").alias("_n"))
         held_new = held.select(F.col("_v").alias("new"), F.col("_n").alias("_n_new"))
         held_old = held.select(F.col("_v").alias("old"), F.col("_n").alias("_n_old"))
-        trav_old = travelled.select(F.col("orig").alias("old"), F.col("_journeys").alias("_old_j"))
-        r = ready.join(held_new, "new", "left").join(held_old, "old", "left").join(trav_old, "old", "left")
+        used_old = used.select(F.col("orig").alias("old"), "use")
+        r = ready.join(held_new, "new", "left").join(held_old, "old", "left").join(used_old, "old", "left")
         taken = F.col("new").isNotNull() & (F.coalesce(F.col("_n_new"), F.lit(0)) > 0)
         nothing = F.col("old").isNull() | (F.coalesce(F.col("_n_old"), F.lit(0)) == 0)
         reason = (
             F.when(taken, F.lit("email_taken"))
             .when(nothing, F.lit(None))
-            .when(F.col("_old_j").isNotNull(), F.lit("has_journeys"))
+            .otherwise(F.col("use"))
         )
-        success = ~taken & ~nothing & F.col("_old_j").isNull()
+        success = ~taken & ~nothing & F.col("use").isNull()
         r = cut_lineage(r.select(
             "seq", "login", reason.isNull().alias("ok"), reason.alias("reason"),
             F.when(success, F.col("new")).otherwise(F.col("old")).alias("email_after"),
@@ -150,7 +156,6 @@ def rename_emails(
 
 def apply_email_map(df: DataFrame, mapping: DataFrame, col: str = "email") -> DataFrame:
     """Rewrite ``df[col]`` through the orig → final address map."""
-    m = mapping.select(F.col("orig").alias("_orig"), F.col("final").alias("_final"), F.lit(True).alias("_moved"))
-    cols = df.columns
-    joined = df.join(m, df[col] == m["_orig"], "left")
-    return joined.select(*[F.when(F.col("_moved"), F.col("_final")).otherwise(F.col(c)).alias(c) if c == col else F.col(c) for c in cols])
+    m = mapping.select(F.col("orig").alias(col), F.col("final").alias("_final"), F.lit(True).alias("_moved"))
+    final = F.when(F.col("_moved"), F.col("_final")).otherwise(F.col(col)).alias(col)
+    return join_spread(df, m, col).select(*[final if c == col else F.col(c) for c in df.columns])

@@ -9,10 +9,15 @@ change logs) to a fresh folder and returns the verdicts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions.ids import consecutive_ids
 from farebox.operators import renames as RN
+from farebox.operators import same_person as SP
 from farebox.operators import updates as U
-from farebox.plans.common import out_folder, tables_of, write_read
+from farebox.operators.subscribers import replay_subscriptions
+from farebox.plans.billing_jobs import billing_backfill
+from farebox.plans.common import admit_feed, out_folder, tables_of, write_read
 
 
 def apply_status_updates(spark: SparkSession, tables_dir: str, requests: DataFrame,
@@ -62,12 +67,13 @@ def apply_contract_closures(spark: SparkSession, tables_dir: str, requests: Data
 
 
 def apply_email_renames(spark: SparkSession, tables_dir: str, requests: DataFrame,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, bills: DataFrame | None = None) -> DataFrame:
     """Apply staff email renames; rewrites rider, employee, contract and
-    subscription under the run folder and returns the verdicts."""
+    subscription under the run folder and returns the verdicts. Addresses on
+    ``bills``, when given, cannot change."""
     t = tables_of(spark, tables_dir, "employee", "rider", "contract", "subscription", "journey")
     work = out_folder(spark, "email_renames", out_dir)
-    verdicts, mapping = RN.rename_emails(requests, t["employee"], t["rider"], t["journey"])
+    verdicts, mapping = RN.rename_emails(requests, t["employee"], t["rider"], t["journey"], bills)
     verdicts = write_read(verdicts, f"{work}/verdicts")
     mapping = write_read(mapping, f"{work}/address_map")
     for name in ("rider", "employee", "contract", "subscription"):
@@ -75,6 +81,53 @@ def apply_email_renames(spark: SparkSession, tables_dir: str, requests: DataFram
     return verdicts
 
 
+def staff_domain_move(spark: SparkSession, tables_dir: str, domain: str = "agents.example",
+                      out_dir: str | None = None) -> DataFrame:
+    """Move every staff member to the address <login>@``domain``, in login order, after the closed months were billed.
+
+    An address that a journey or a bill still names stays as it is, so every
+    bill keeps its rider. Writes the four rewritten tables and the bills.
+    """
+    work = out_folder(spark, "staff_domain_move", out_dir)
+    bills = billing_backfill(spark, tables_dir, out_dir=f"{work}/billing")
+    staff = tables_of(spark, tables_dir, "employee")["employee"].where(F.col("login").isNotNull())
+    requests = consecutive_ids(staff.select("login"), ["login"], 1, "seq").withColumn(
+        "new", F.concat("login", F.lit(f"@{domain}")))
+    return apply_email_renames(spark, tables_dir, requests, f"{work}/renames", bills).orderBy("seq")
+
+
+def merge_accounts(spark: SparkSession, t: dict[str, DataFrame], work: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Bring alike emails under one rider and judge the whole feed again; returns (report, new tables).
+
+    The tables ``t`` stay as they are; the new ones are written below ``work``.
+    """
+    accounts = write_read(SP.accounts(t["rider"]), f"{work}/accounts")
+    named = ("journey", "subscription", "employee", "contract")
+    moved = write_read(SP.respelled([t[n] for n in named], accounts), f"{work}/address_map")
+    new = {n: write_read(RN.apply_email_map(t[n], moved), f"{work}/{n}") for n in named}
+    new["rider"] = write_read(SP.merged_riders(t["rider"], accounts), f"{work}/rider")
+    _, before = admit_feed(spark, t, f"{work}/before")
+    _, after = admit_feed(spark, {**t, **new}, f"{work}/after")
+    return SP.merge_report(accounts, moved, before, after), {**t, **new}
+
+
+def account_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair split accounts; one row per rider who took over other rider rows or emails."""
+    t = tables_of(spark, tables_dir, "rider", "journey", "subscription", "employee", "contract", "station")
+    report, _ = merge_accounts(spark, t, out_folder(spark, "account_merge", out_dir))
+    return report.orderBy("id")
+
+
+def subscription_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the subscription table from its sign-ups and status changes; one verdict per request."""
+    t = tables_of(spark, tables_dir, "subscription", "rider", "offer")
+    work = out_folder(spark, "subscription_replay", out_dir)
+    verdicts, table, history = replay_subscriptions(t["subscription"], t["rider"], t["offer"])
+    write_read(table, f"{work}/subscription")
+    write_read(history, f"{work}/status_history")
+    return write_read(verdicts, f"{work}/verdicts").orderBy("num", F.col("action").desc())
+
+
 def offer_updates_report(spark: SparkSession, history: DataFrame) -> DataFrame:
     """The price change log as UTC wall-clock time, in time order."""
     return U.view_offer_updates(history, spark.conf.get("spark.sql.session.timeZone"))

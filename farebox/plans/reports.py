@@ -14,6 +14,7 @@ from farebox.operators import loads, orphans, travel
 from farebox.operators import network as N
 from farebox.operators import riders as R
 from farebox.operators import staff as E
+from farebox.operators import subscribers
 from farebox.plans.common import AS_OF, tables_of
 
 LIST_DAY = dt.date(2024, 6, 30)
@@ -157,3 +158,9 @@ def orphan_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emails in trips, subscriptions and staff records that no rider has, with the rider who may be meant."""
     t = tables_of(spark, tables_dir, "journey", "subscription", "employee", "rider")
     return orphans.orphan_emails(t["journey"], t["subscription"], t["employee"], t["rider"])
+
+
+def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the riders who first subscribed in a month, how many are subscribed in each month after."""
+    t = tables_of(spark, tables_dir, "subscription", "offer")
+    return subscribers.subscriber_retention(t["subscription"], t["offer"]).orderBy("cohort", "month")

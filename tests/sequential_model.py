@@ -114,9 +114,10 @@ def judge_sequentially(rows, rules):
     return out
 
 
-def rename_sequentially(requests, employees, rider_emails, journey_emails):
+def rename_sequentially(requests, employees, rider_emails, journey_emails, bill_emails=()):
     """requests: (seq, login, new) in any order; employees: {login: email};
-    rider_emails: list of rider email values (repeats kept); journey_emails: set.
+    rider_emails: list of rider email values (repeats kept); journey_emails and
+    bill_emails: sets.
 
     Returns {seq: (ok, reason, email_after)} and the final employee emails.
     """
@@ -139,9 +140,40 @@ def rename_sequentially(requests, employees, rider_emails, journey_emails):
         if old in journey_emails:
             out[seq] = (False, "has_journeys", old)
             continue
+        if old in bill_emails:
+            out[seq] = (False, "has_bills", old)
+            continue
         riders[new] = riders.get(new, 0) + riders.pop(old)
         for k, v in emp.items():
             if v == old:
                 emp[k] = new
         out[seq] = (True, None, new)
     return out, emp
+
+
+def replay_sequentially(rows, rider_emails, offer_codes):
+    """rows: (num, email, code, day, status). Returns {(num, action): (reason, status afterwards)}."""
+    log = [(day + timedelta(30), 0, num, email, code, status) for num, email, code, day, status in rows if day]
+    log += [(day, 1, num, email, code, status) for num, email, code, day, status in rows if day]
+    stored, out = {}, {}
+    for _, signup, num, email, code, status in sorted(log, key=lambda r: r[:3]):
+        reason = None
+        if signup:
+            if email is not None and any(e == email and s in ("Pending", "Incomplete") for e, _, s in stored.values()):
+                reason = "open_subscription"
+            elif email not in rider_emails:
+                reason = "unknown_rider"
+            elif code is not None and code not in offer_codes:
+                reason = "unknown_offer"
+            else:
+                stored[num] = (email, code, "Incomplete")
+        elif status not in (None, "Registered", "Pending", "Incomplete"):
+            reason = "bad_status"
+        elif num not in stored:
+            reason = "unknown_subscription"
+        elif code is None and status != stored[num][2]:
+            reason = "unloggable"
+        else:
+            stored[num] = (email, code, status)
+        out[num, "signup" if signup else "change"] = reason, stored[num][2] if num in stored else None
+    return out

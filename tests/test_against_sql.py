@@ -14,6 +14,7 @@ from farebox.operators import integrity as I
 from farebox.operators import network as N
 from farebox.operators import riders as R
 from farebox.operators import staff as E
+from farebox.operators.subscribers import SUBSCRIBER_RETENTION_SQL
 from farebox.operators.journeys import admit_journeys, admitted_trips, distinct_requests, journey_fares
 from farebox.plans import reports as P
 from farebox.plans.feed_jobs import ASSIGN_IDS_SQL, assign_ids
@@ -37,6 +38,7 @@ REPORTS = {
     "list_subscription": R.LIST_SUBSCRIPTION_SQL,
     "list_not_employee": E.LIST_NOT_EMPLOYEE_SQL,
     "list_subscription_history": E.LIST_SUBSCRIPTION_HISTORY_SQL,
+    "subscriber_retention": SUBSCRIBER_RETENTION_SQL,
 }
 
 
