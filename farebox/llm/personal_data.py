@@ -7,9 +7,11 @@ Boosted trees judge each proposal by its format and the text around it, and
 only proposals above a calibrated threshold are added.
 
 The trees learn from the corpus itself. Strict finds are examples of personal
-data, once as they are and once rewritten the looser way; proposals that no
-strict format confirms are counterexamples. The threshold is the lowest at
-which nearly all accepted proposals of held-out documents are true examples.
+data, as they are and rewritten in looser ways. Counterexamples are proposals
+that no strict format confirms, and harmless numbers (dates, ranges, sums, book
+numbers, cards with a wrong check digit) written with the digits of the finds.
+The threshold is the lowest at which nearly all accepted proposals of held-out
+documents are true examples.
 """
 
 from __future__ import annotations
@@ -92,8 +94,11 @@ def proposals(text: str) -> list[Span]:
 def span_features(span: str, before: str, after: str) -> list[float]:
     """Format of a span and its context."""
     digits = _digits(span)
-    groups = [len(g) for g in re.findall(r"[0-9]+", span)] or [0]
+    numbers = re.findall(r"[0-9]+", span)
+    groups = [len(g) for g in numbers] or [0]
     return [
+        span[0] in "(0", sum(len(g) == 4 and g[:2] in ("19", "20") for g in numbers), span[:3] in ("978", "979"),
+        groups[1] if len(groups) > 1 else 0,
         len(span), len(digits), sum(c.isalpha() for c in span), len(groups), groups[0], groups[-1], max(groups), min(groups),
         span.count("("), span.count("-"), span.count("."), span.count(" "), span.count("/"), "@" in span,
         bool(re.search(r"\bat\b", span, re.I)), bool(re.search(r"\bdot\b", span, re.I)),
@@ -105,14 +110,43 @@ def _context(text: str, start: int, end: int) -> tuple[str, str, str]:
     return text[start:end], text[max(0, start - 30):start], text[end:end + 5]
 
 
-def _looser(kind: int, span: str) -> str | None:
+def _looser(kind: int, span: str) -> list[str]:
     """A strict find as people also write it."""
-    if kind == 3:
-        return re.sub(r"^\+[0-9]{1,3}[\x20-]?", "", span)
     if kind == 0:
         name, host = span.split("@", 1)
-        return f"{name} at {host.replace('.', ' dot ')}"
-    return None
+        return [f"{name} at {host.replace('.', ' dot ')}", f"{name}(at){host}", f"{name} [at] {host.replace('.', ' [dot] ')}",
+                f"{name} @ {host}"]
+    d = _digits(span)
+    if kind == 2 and len(d) == 16:
+        return [mark.join(re.findall("....", d)) for mark in "./"]
+    if kind == 3:
+        d = d[-9:]
+        return [f"0{d[:3]} {d[3:6]} {d[6:]}", f"0{d[:2]} {d[2:]}", f"0{d[:4]} {d[4:]}", f"0{d[0]} {d[1:3]} {d[3:5]} {d[5:7]} {d[7:]}",
+                f"({d[:3]}) {d[3:6]}-{d[5:]}", f"{d[:3]}-{d[3:6]}-{d[5:]}", f"{d[:3]}.{d[3:6]}.{d[5:]}"]
+    return []
+
+
+def _harmless(kind: int, span: str) -> list[str]:
+    """What looks like personal data but is none, from the characters of a strict find."""
+    if kind == 0:
+        host = span.split("@", 1)[1]
+        return [f"{word} at {host}" for word in ("us", "shop", "people")]
+    d = _digits(span) * 3
+    year, month, day = 1950 + int(d[:2]) % 80, 1 + int(d[2:4]) % 12, 1 + int(d[4:6]) % 28
+    dates = [f"{year}-{month:02}-{day:02} {int(d[6:8]) % 24:02}", f"{day:02}.{month:02}.{year}", f"{day:02}/{month:02}/{year}",
+             f"{year} {year + 1} {year + 2}", f"{year}/{year + 1}", f"{year}-{year + 4}"]
+    sums = [f"{d[:2]} {d[2:5]} {d[5:8]}", f"{d[:3]}.{d[3:6]}.{d[6:9]}", f"{d[0]}.{d[1:6]} {d[6:11]}", f"{d[:3]}-{d[3:6]} {d[6:9]}-{d[9:12]}",
+            f"{d[:2]}-{d[2:4]} {d[4:6]}-{d[6:8]}", f"978-{d[0]}-{d[1:3]}-{d[3:9]}-{d[9]}"]
+    wrong = d[:15] + str((int(d[15]) + 1 + int(passes_luhn(d[:15] + str((int(d[15]) + 1) % 10)))) % 10)
+    return dates + sums + [mark.join(re.findall("....", wrong)) for mark in (" ", "-", ".")]
+
+
+def _made(before: str, written: str, truth: int) -> list[tuple[list[float], int]]:
+    """Examples from ``written`` after the text ``before``: the whole of it if true, else all that is proposed in it."""
+    text = f"{before} {written}"
+    start = len(before) + 1
+    return [(span_features(*_context(text, s, e)), truth) for s, _, e in proposals(text)
+            if (s, e) == (start, len(text)) or (not truth and s >= start)]
 
 
 def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
@@ -132,8 +166,10 @@ def examples(text: str) -> list[tuple[list[float], int]]:
     for start, kind, end in strict:
         span, before, after = _context(text, start, end)
         out.append((span_features(span, before, after), 1))
-        if (looser := _looser(kind, span)) is not None:
-            out.append((span_features(looser, before, after), 1))
+        # Each form once as it is, once after a word that often announces such data, or other numbers.
+        for truth, forms, word in ((1, _looser(kind, span), " phone"), (0, _harmless(kind, span), " order")):
+            for form in forms:
+                out += _made(before, form, truth) + _made(before + word, form, truth)
     out += [(span_features(*_context(text, s[0], s[2])), 0) for s in _apart(proposals(text), strict)]
     return out
 
