@@ -8,6 +8,8 @@ change logs) to a fresh folder and returns the verdicts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from farebox.operators import same_person as SP
 from farebox.operators import updates as U
 from farebox.operators.subscribers import replay_subscriptions
 from farebox.plans.billing_jobs import billing_backfill
-from farebox.plans.common import admit_feed, out_folder, tables_of, write_read
+from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
+from farebox.session import cut_lineage
 
 
 def apply_status_updates(spark: SparkSession, tables_dir: str, requests: DataFrame,
@@ -118,6 +121,31 @@ def account_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return report.orderBy("id")
 
 
+def erase_riders(t: dict[str, DataFrame], work: str, as_of: dt.date) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Erase the riders who did nothing for a year before ``as_of``; returns (report, new tables).
+
+    Their trips and subscriptions stay under a pseudonym, one for each spelling
+    of an email, so that admission judges the feed as before. What links emails
+    to pseudonyms is only checkpointed, never written as a table.
+    """
+    since = as_of.replace(year=as_of.year - 1) + dt.timedelta(1)
+    judged = cut_lineage(SP.judge_erasures(t, since))
+    names = cut_lineage(SP.pseudonyms([t[n] for n in ("rider", "journey", "subscription")], judged))
+    blank = judged.select("id", "email", *[
+        F.when(F.col("kept_for").isNotNull(), F.col(c)).alias(c) for c in t["rider"].columns if c not in ("id", "email")])
+    tables = {"rider": blank.select(*t["rider"].columns), "journey": t["journey"], "subscription": t["subscription"]}
+    new = {n: write_read(RN.apply_email_map(df, names), f"{work}/{n}") for n, df in tables.items()}
+    replaced = lambda c: F.when(F.col("kept_for").isNull(), F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(c)
+    report = judged.select("id", "kept_for", replaced("journeys"), replaced("subscriptions"))
+    return write_read(report, f"{work}/verdicts"), {**t, **new}
+
+
+def rider_erasure(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Erase inactive riders from every table; one row per rider row with the reason why it was kept."""
+    t = tables_of(spark, tables_dir, "rider", "journey", "subscription", "employee", "contract")
+    return erase_riders(t, out_folder(spark, "rider_erasure", out_dir), as_of)[0].orderBy("id")
+
+
 def subscription_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the subscription table from its sign-ups and status changes; one verdict per request."""
     t = tables_of(spark, tables_dir, "subscription", "rider", "offer")

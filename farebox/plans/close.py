@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from farebox.operators import billing as B
 from farebox.operators import network as N
+from farebox.operators import riders as R
 from farebox.operators import ridership as RS
 from farebox.operators import staff as E
 from farebox.plans.billing_jobs import (
-    BILLING_TABLES, _amounts, _empty_bills, _write_bills, bills_per_month, non_paid_bills_report,
+    BILLING_TABLES, _amounts, _empty_bills, _write_bills, all_bills_report, bills_per_month, non_paid_bills_report,
 )
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
 
@@ -52,11 +53,23 @@ def close_month(spark: SparkSession, tables_dir: str, payments: DataFrame | None
         pay_verdicts = None
 
     reports = {
+        "view_all_bills": all_bills_report(t, billed),
         "view_bill_per_month": bills_per_month(billed),
         "view_current_non_paid_bills": non_paid_bills_report(t, billed),
         "view_average_entries_station": RS.view_average_entries_station(trips, t["station"], t["transport_type"]),
+        "view_employees": E.view_employees(t["rider"], t["employee"], t["contract"], t["service"], as_of),
         "view_nb_employees_per_service": E.view_nb_employees_per_service(t["service"], t["contract"], as_of),
+        "view_user_small_name": R.view_user_small_name(t["rider"]),
+        "view_user_subscription": R.view_user_subscription(t["subscription"], t["rider"], t["offer"]),
+        "view_unloved_offers": R.view_unloved_offers(t["offer"], t["subscription"]),
+        "view_pending_subscriptions": R.view_pending_subscriptions(t["subscription"], t["rider"]),
+        "view_old_subscription": R.view_old_subscription(t["subscription"], t["rider"], t["offer"], as_of),
+        "view_transport_50_300_users": N.view_transport_50_300_users(t["transport_type"]),
+        "views_stations_from_paris": N.views_stations_from_paris(t["station"]),
+        "view_stations_zones": N.view_stations_zones(t["station"], t["fare_zone"]),
+        "view_nb_station_type": N.view_nb_station_type(t["station"], t["transport_type"]),
         "view_line_duration": N.view_line_duration(t["transit_line"], t["transport_type"], t["line_stop"]),
+        "view_station_capacity": N.view_station_capacity(t["station"], t["transport_type"]),
     }
     parts = [
         verdicts.groupBy(F.coalesce("reason", F.lit("admitted")).alias("item"))

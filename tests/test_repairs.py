@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.renames import rename_emails
 from farebox.operators.subscribers import replay_subscriptions
-from farebox.plans.changes import merge_accounts
+from farebox.plans.changes import erase_riders, merge_accounts
 from farebox.sources.tables import TABLES, load_tables
 from network_fixture import build, mail, trip
 from sequential_model import rename_sequentially, replay_sequentially
@@ -49,6 +49,27 @@ def test_split_accounts_are_merged_once(spark, out_dir):
     assert merge_accounts(spark, new, f"{out_dir}/second")[0].isEmpty()
 
 
+def test_only_inactive_riders_are_erased(spark, out_dir):
+    net = build(spark)  # every trip is in January 2024; c, f and g are staff
+    old, day = TABLES["journey"].schema, dt.date(2023, 12, 1)
+    journey = net["journey"].unionByName(spark.createDataFrame(
+        [(201, " A@example.org", *trip(1, 9), 10, 20), (201, " A@example.org", *trip(1, 9), 10, 20)], old))
+    subs = [(1, mail("b"), "Z12", day, "Pending"), (2, "A@EXAMPLE.org", "Z12", day, "Registered"),
+            (3, mail("d"), "Z12", dt.date(2024, 3, 2), "Registered"), (4, mail("i"), "Z12", None, None), (5, None, "Z12", day, None)]
+    t = {**net, "journey": journey, "subscription": spark.createDataFrame(subs, TABLES["subscription"].schema)}
+    report, new = erase_riders(t, out_dir, dt.date(2025, 3, 1))
+    assert {r.id: tuple(r)[1:] for r in report.collect()} == {
+        1: (None, 3, 1), 2: ("unfinished", 0, 0), 3: ("staff", 0, 0), 4: ("recent", 0, 0), 5: (None, 1, 0),
+        6: ("staff", 0, 0), 7: ("staff", 0, 0), 8: (None, 1, 0), 9: ("undated", 0, 0)}
+    for name in ("rider", "journey", "subscription"):
+        assert new[name].columns == t[name].columns and new[name].count() == t[name].count()
+        assert new[name].where(F.lower(F.trim("email")).isin(mail("a"), mail("e"), mail("h"))).isEmpty()
+    gone = new["rider"].where("id = 1").first()
+    assert gone.email and not any(v for c, v in gone.asDict().items() if c not in ("id", "email"))
+    # The two trips under the stored email share its pseudonym, the other spelling has its own.
+    assert new["journey"].where(F.col("email") == gone.email).count() == 2
+
+
 @pytest.mark.parametrize("made_up", [True, False])
 def test_replay_equals_a_replay_row_by_row(spark, data_dir, made_up):
     t = load_tables(spark, f"{data_dir}/odd", ["subscription", "rider", "offer"])
