@@ -160,12 +160,16 @@ def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     return list(filter(free, spans))
 
 
-def examples(text: str) -> list[tuple[list[float], int]]:
-    """Features and labels that a text teaches."""
+def examples(text: str, rewritten: int = 200) -> list[tuple[list[float], int]]:
+    """Features and labels that a text teaches; its first ``rewritten`` different finds are also written in other ways."""
     strict, out = strict_spans(text), []
+    seen: set[str] = set()
     for start, kind, end in strict:
         span, before, after = _context(text, start, end)
         out.append((span_features(span, before, after), 1))
+        if span in seen or len(seen) >= rewritten:
+            continue
+        seen.add(span)
         # Each form once as it is, once after a word that often announces such data, or other numbers.
         for truth, forms, word in ((1, _looser(kind, span), " phone"), (0, _harmless(kind, span), " order")):
             for form in forms:
