@@ -120,6 +120,21 @@ def _common_start(a: str, b: str) -> int:
     return low
 
 
+def _least_distance(plus: int, minus: int, rows: int, done: int, left: int) -> int:
+    """The least that an edit distance can still become.
+
+    ``plus`` and ``minus`` hold the steps down a column of the distance table
+    that has ``rows`` rows, after ``done`` characters with ``left`` to come.
+    What remains of the two strings differs in length by some edits at least.
+    """
+    size = rows // 8 + 1
+    up, down = (np.unpackbits(np.frombuffer(bits.to_bytes(size, "little"), dtype=np.uint8), count=rows, bitorder="little")
+                for bits in (plus, minus))
+    column = np.cumsum(up.view(np.int8) - down.view(np.int8), dtype=np.int64)
+    rest = np.abs(np.arange(rows - 1, -1, -1) - left)
+    return done + min(abs(rows - left), int((column + rest).min()))
+
+
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     """One less the edit distance of two strings over the length of the longer one.
 
@@ -152,6 +167,8 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
             return 0.0
         up, down = (up << 1) | 1, down << 1
         plus, minus = (down | ~(diagonal | up)) & full, up & diagonal & full
+        if left & 63 == 63 and _least_distance(plus, minus, len(b), len(a) - left, left) > most:
+            return 0.0
     return 1 - distance / longest
 
 
@@ -184,29 +201,31 @@ def few_edits(a: str, b: str, most: float, anchor: int = 6, reach: int = 32) ->
         edits, i, j = edits + best[0], best[1], best[2]
 
 
-def _run_counts(text: str) -> np.ndarray:
-    """How often each run of three characters occurs, in 2048 bins."""
+def _run_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """How often each character occurs, in 256 bins, and each run of three, in 2048 bins."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
     runs = (points[:-2] * np.uint32(961) + points[1:-1] * np.uint32(31) + points[2:]) & np.uint32(2047)
-    return np.minimum(np.bincount(runs, minlength=2048), 16_000).astype(np.int16)
+    return tuple(np.minimum(np.bincount(bins, minlength=size), 16_000).astype(np.int16)
+                 for bins, size in ((points & np.uint32(255), 256), (runs, 2048)))
 
 
 def link_similar(texts: list[str], sides: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Pairs of places in ``texts`` that connect all texts which are similar enough.
 
     Texts of the same side are not compared, unless all are of one side. Every
-    edit changes three runs of three characters at most, so texts whose counts
-    of runs differ by more are passed over without computing the distance.
+    edit changes one character and three runs of three characters at most, so
+    texts whose counts differ by more are passed over without computing the
+    distance.
     """
-    counts = np.array([_run_counts(t) for t in texts])
+    letters, runs = (np.array(counts) for counts in zip(*map(_run_counts, texts)))
     lengths = np.array([len(t) for t in texts])
     one_side = (sides == sides[0]).all()
     group, found = np.arange(len(texts)), []
     for y in range(1, len(texts)):
-        apart = np.abs(counts[:y] - counts[y]).sum(axis=1, dtype=np.int64) + np.abs(lengths[:y] - lengths[y])
-        near = apart <= 6 * (1 - similarity) * np.maximum(lengths[:y], lengths[y]) + 1e-6
-        left = np.flatnonzero(near if one_side else near & (sides[:y] != sides[y]))
-        left = left[group[left] != group[y]]
+        left = np.arange(y) if one_side else np.flatnonzero(sides[:y] != sides[y])
+        for counts, changed in ((letters, 2), (runs, 6)):
+            apart = np.abs(counts[left] - counts[y]).sum(axis=1, dtype=np.int64) + np.abs(lengths[left] - lengths[y])
+            left = left[apart <= changed * (1 - similarity) * np.maximum(lengths[left], lengths[y]) + 1e-6]
         while len(left):
             x = left[0]
             a, b = texts[x], texts[y]
@@ -274,7 +293,9 @@ def _similar_lines(distinct: DataFrame, docs: DataFrame, similarity: float, chun
         "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "hash")
     task = ["block", "i", "j"]
     texts = _texts_of(docs, shared.select("hash"))
-    dealt = pairs.join(texts, "hash").repartition(*task).sortWithinPartitions(*task, "hash")
+    # Comparing takes long for the size of its rows, so the number of tasks is fixed, not left to their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.join(texts, "hash").repartition(tasks, *task).sortWithinPartitions(*task, "hash")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, members = None, []

@@ -174,6 +174,31 @@ def test_texts_passed_over_are_never_similar():
             assert linked[x] == linked[y] or line_dedup.edit_similarity(texts[x], texts[y]) < 0.8
 
 
+def test_distance_stops_early_only_where_it_is_settled():
+    rng = random.Random(5)
+    for _ in range(300):
+        a = "".join(rng.choices("abcd ", k=rng.randint(60, 400)))
+        cut, moved = rng.randint(0, len(a) // 4), rng.randint(0, len(a) // 8)
+        b = "".join(c for c in a[cut:] if rng.random() > 0.05) + a[:moved]
+        exact = line_dedup.edit_similarity(a, b)
+        assert (line_dedup.edit_similarity(a, b, 0.8) >= 0.8) == (exact >= 0.8)
+
+
+def test_texts_of_other_letters_need_no_distance(monkeypatch):
+    # Made-up texts that share half of their runs of three characters, in which the other letters differ.
+    texts = ["abcdefghij" * 20 + "klmnopqrst" * 20, "abcdefghij" * 20 + "uvwxyz0123" * 20]
+    monkeypatch.setattr(line_dedup, "edit_similarity", lambda *_: pytest.fail("compared"))
+    assert line_dedup.link_similar(texts, np.zeros(2), 0.8) == []
+
+
+def test_comparisons_are_spread_over_all_tasks(spark):
+    # Few bytes may take long to compare, so small partitions stay apart.
+    docs = spark.createDataFrame([(i, f"the quick brown fox jumps over {i * 'very '}lazy dogs") for i in range(9)], "doc_id long, text string")
+    lines = line_dedup._occurrences(docs).select("hash", "blocks")
+    links = line_dedup._similar_lines(lines, docs, 0.8, 256)
+    assert links.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_crowded_blocks_keep_every_link(spark):
     base = prose(30, 80).split()
     lines = [" ".join(base[:-1] + [f"{base[-1]}{chr(97 + i)}"]) for i in range(26)]
