@@ -7,6 +7,8 @@ import datetime as dt
 
 from farebox.functions.ids import consecutive_ids
 from farebox.operators import billing as B
+from farebox.operators.journeys import _flag_known_riders, distinct_requests
+from farebox.plans import billing_jobs
 from farebox.sources.tables import load_tables
 
 
@@ -44,3 +46,17 @@ def test_admission_plans_stay_partitioned(spark, small):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_riders_are_not_repeated_to_recognise_them(spark, small):
+    t = load_tables(spark, small, ["journey", "rider"])
+    plan = _flag_known_riders(distinct_requests(t["journey"]), t["rider"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
+def test_amounts_are_priced_once_for_all_uses(spark, small, out_dir):
+    asked = spark.createDataFrame([(1, "nobody@example.org", 2024, 11)], "seq long, email string, year int, month int")
+    billing_jobs.bill_requests_job(spark, small, asked, out_dir=out_dir)
+    amounts = spark.read.parquet(f"{out_dir}/amounts")
+    november = {(r.email, r.total_amount) for r in amounts.where("year = 2024 and month = 11").collect()}
+    assert november == {(r.email, r.total_amount) for r in billing_jobs.rider_amounts_for_month(spark, small).collect()}
