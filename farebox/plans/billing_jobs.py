@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import byte_order, french
 from farebox.operators import billing as B
 from farebox.operators.accounts import bill_corrections, mark_late_trips, month_closes, year_accounts
-from farebox.operators.journeys import admit_journeys, admitted_trips, distinct_requests
+from farebox.operators.journeys import admit_journeys, admitted_trips
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
 
 BILLING_TABLES = ("rider", "journey", "station", "fare_zone", "subscription", "offer", "contract", "service")
@@ -41,7 +41,7 @@ def rider_amounts_for_month(spark: SparkSession, tables_dir: str, year: int = 20
                             as_of: dt.date = AS_OF) -> DataFrame:
     """What each rider owes for one month, without writing a table."""
     t = tables_of(spark, tables_dir, *BILLING_TABLES)
-    trips = admitted_trips(admit_journeys(distinct_requests(t["journey"]), t["rider"], t["station"]))
+    trips = admitted_trips(admit_journeys(t["journey"], t["rider"], t["station"]))
     return _amounts(t, trips, [(year, month)], as_of).orderBy(byte_order("email"))
 
 

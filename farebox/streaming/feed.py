@@ -62,8 +62,7 @@ def admit_stream(spark: SparkSession, tables_dir: str, feed_path: str, state_dir
     t = tables_of(spark, tables_dir, "rider", "station")
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select(*TRIP_COLS).dropDuplicates(["seq"])
-        admit_increment(spark, t, requests, state_dir, run=batch_id)
+        admit_increment(spark, t, batch.select(*TRIP_COLS), state_dir, run=batch_id)
 
     writer = (
         read_feed_stream(spark, feed_path, files_per_batch, file_filter)

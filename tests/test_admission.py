@@ -114,3 +114,24 @@ def _check_one_rider(spark, rows, slot):
     names = ["seq", "email", "time_start", "time_end", "station_start", "station_end"]
     expected, _ = admit_sequentially([dict(zip(names, r)) for r in sorted(rows)], {"r1@example.org"}, {1, 2})
     assert got == expected
+
+
+def test_repeated_requests_of_riders_spread_over_tasks(spark):
+    # Made-up trips, each requested twice: two riders and a stranger between them, with more trips than a task holds.
+    rows = []
+    for seq in range(240):
+        s = BASE + dt.timedelta(minutes=seq * 37 % 900)
+        rows.append((seq, f"r{seq % 3}@example.org", s, s + dt.timedelta(minutes=9), 1, 99 if seq % 7 == 0 else 2))
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "false")
+    try:
+        req = spark.createDataFrame(rows + rows, TABLES["journey"].schema)
+        riders = spark.createDataFrame([(0, "r0@example.org"), (2, "r2@example.org")], "id long, email string")
+        stations = spark.createDataFrame([(1, 1), (2, 1)], "id long, zone long")
+        got = [(r.seq, r.ok, r.reason) for r in admit_journeys(req, riders, stations).collect()]
+    finally:
+        spark.conf.set(small, before)
+    names = ["seq", "email", "time_start", "time_end", "station_start", "station_end"]
+    expected, _ = admit_sequentially([dict(zip(names, r)) for r in rows], {"r0@example.org", "r2@example.org"}, {1, 2})
+    assert sorted(got) == sorted((seq, *verdict) for seq, verdict in expected.items())

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from farebox.functions.ids import consecutive_ids
 from farebox.operators import billing as B
-from farebox.operators.journeys import _flag_known_riders, distinct_requests
+from farebox.operators.journeys import _flag_known_riders, _stateless, distinct_requests
 from farebox.plans import billing_jobs
 from farebox.sources.tables import load_tables
 
@@ -60,3 +62,10 @@ def test_amounts_are_priced_once_for_all_uses(spark, small, out_dir):
     amounts = spark.read.parquet(f"{out_dir}/amounts")
     november = {(r.email, r.total_amount) for r in amounts.where("year = 2024 and month = 11").collect()}
     assert november == {(r.email, r.total_amount) for r in billing_jobs.rider_amounts_for_month(spark, small).collect()}
+
+
+def test_feed_is_shuffled_once_before_it_is_judged(spark, small):
+    t = load_tables(spark, small, ["journey", "rider", "station"])
+    plan = _plan(_stateless(t["journey"].withColumn("pre", F.lit(False)), t["rider"], t["station"]))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning(seq" not in plan
+    assert "Exchange hashpartitioning(email" not in plan
