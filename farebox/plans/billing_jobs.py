@@ -33,7 +33,8 @@ def _amounts(t: dict[str, DataFrame], trips: DataFrame, months: B.Months | None,
 
 
 def _write_bills(bills: DataFrame, path: str) -> DataFrame:
-    back = write_read(bills.hint("rebalance", "year", "month"), path, ("year", "month"))
+    """Write the bill table by month. Bills come numbered or stored by month, so a task has few months to write."""
+    back = write_read(bills, path, ("year", "month"))
     return back.select(*B.BILL_COLS)
 
 
@@ -127,7 +128,7 @@ def bill_requests_job(spark: SparkSession, tables_dir: str, requests: DataFrame,
     bills = judged.where(F.col("bill_id").isNotNull()).select(
         F.col("bill_id").alias("id"), "email", "year", "month", "total_amount", F.lit(None).cast("string").alias("status")
     )
-    _write_bills(bills, f"{work}/bill")
+    _write_bills(bills.hint("rebalance", "year", "month"), f"{work}/bill")
     return judged.select("seq", "email", "year", "month", "ok", "reason", "bill_id", "total_amount").orderBy("seq")
 
 

@@ -69,3 +69,9 @@ def test_feed_is_shuffled_once_before_it_is_judged(spark, small):
     plan = _plan(_stateless(t["journey"].withColumn("pre", F.lit(False)), t["rider"], t["station"]))
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning(seq" not in plan
     assert "Exchange hashpartitioning(email" not in plan
+
+
+def test_rows_are_shuffled_once_to_number_them(spark):
+    numbered = consecutive_ids(spark.range(100).selectExpr("id % 7 as a", "id as k"), ["a", "k"], 1, "n")
+    assert "row_number" not in _plan(numbered)
+    assert [r.n for r in numbered.orderBy("a", "k").collect()] == list(range(1, 101))
