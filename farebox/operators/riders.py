@@ -98,8 +98,10 @@ def list_station_near_user(rider: DataFrame, station: DataFrame, email: str | No
     if email is not None:
         towns = towns.where(F.col("email") == email)
     names = F.broadcast(station.select("town", F.lower("name").alias("station")).distinct())
+    # Riders are put in order before their stations multiply the rows, which then stay where they are.
+    tasks = int(rider.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        towns.distinct()
+        towns.repartitionByRange(tasks, byte_order("email"))
         .join(names, "town")
         .select("email", "station")
         .distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.functions.ids import consecutive_ids
 from farebox.operators import billing as B
 from farebox.operators.journeys import _flag_known_riders, _stateless, distinct_requests
+from farebox.operators.riders import list_station_near_user
 from farebox.plans import billing_jobs
 from farebox.sources.tables import load_tables
 
@@ -75,3 +76,9 @@ def test_rows_are_shuffled_once_to_number_them(spark):
     numbered = consecutive_ids(spark.range(100).selectExpr("id % 7 as a", "id as k"), ["a", "k"], 1, "n")
     assert "row_number" not in _plan(numbered)
     assert [r.n for r in numbered.orderBy("a", "k").collect()] == list(range(1, 101))
+
+
+def test_riders_are_shuffled_before_their_stations_are_added(spark, small):
+    t = load_tables(spark, small, ["rider", "station"])
+    plan = _plan(list_station_near_user(t["rider"], t["station"]))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning(email" not in plan
