@@ -17,6 +17,7 @@ from farebox.functions.ids import consecutive_ids
 from farebox.operators import renames as RN
 from farebox.operators import same_person as SP
 from farebox.operators import updates as U
+from farebox.operators.journeys import admit_journeys, admitted_trips
 from farebox.operators.subscribers import replay_subscriptions
 from farebox.plans.billing_jobs import billing_backfill
 from farebox.plans.common import AS_OF, admit_feed, out_folder, tables_of, write_read
@@ -109,7 +110,8 @@ def merge_accounts(spark: SparkSession, t: dict[str, DataFrame], work: str) -> t
     moved = write_read(SP.respelled([t[n] for n in named], accounts), f"{work}/address_map")
     new = {n: write_read(RN.apply_email_map(t[n], moved), f"{work}/{n}") for n in named}
     new["rider"] = write_read(SP.merged_riders(t["rider"], accounts), f"{work}/rider")
-    _, before = admit_feed(spark, t, f"{work}/before")
+    # Only counted for the report, so no trip table is written for the old accounts.
+    before = admitted_trips(admit_journeys(t["journey"], t["rider"], t["station"]))
     _, after = admit_feed(spark, {**t, **new}, f"{work}/after")
     return SP.merge_report(accounts, moved, before, after), {**t, **new}
 

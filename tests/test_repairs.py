@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.renames import rename_emails
 from farebox.operators.subscribers import replay_subscriptions
-from farebox.plans.changes import erase_riders, merge_accounts
+from farebox.plans.changes import account_merge, erase_riders, merge_accounts
 from farebox.sources.tables import TABLES, load_tables
 from network_fixture import build, mail, trip
 from sequential_model import rename_sequentially, replay_sequentially
@@ -91,3 +93,8 @@ def test_replay_equals_a_replay_row_by_row(spark, data_dir, made_up):
         n: expected[n, "change"][1] for n, a in expected if a == "signup" and expected[n, a][0] is None}
     assert history.count() == sum(a == "change" and reason is None and status != "Incomplete"
                                   for (_, a), (reason, status) in expected.items())
+
+
+def test_only_merged_accounts_get_a_trip_table(spark, small, out_dir):
+    account_merge(spark, small, out_dir)
+    assert os.path.isdir(f"{out_dir}/after/trip") and not os.path.exists(f"{out_dir}/before")
