@@ -40,11 +40,42 @@ class Vocabulary:
     pieces: list[str]
     log_p: np.ndarray
     byte_ids: np.ndarray
-    keys: np.ndarray  # parent state << 21 | character, sorted
-    states: np.ndarray  # the state that each key leads to
+    keys: np.ndarray  # hash table of parent state << 21 | character, -1 where a slot is free
+    states: np.ndarray  # the state that the key of each slot leads to
     piece_of: np.ndarray  # the piece that ends in a state, or -1
 
 
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """The first slot to look for each key in a hash table of ``size`` slots, a power of two."""
+    with np.errstate(over="ignore"):
+        return ((keys.view(np.uint64) * _ODD) >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
+def _hash_table(entries: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values by slot; a key whose slot is taken moves on to the next free one."""
+    size = 4 << len(entries).bit_length()
+    keys, values = np.full(size, -1, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    for key, slot in zip(entries, _slots(np.array(list(entries), dtype=np.int64), size).tolist()):
+        while keys[slot] >= 0:
+            slot = (slot + 1) % size
+        keys[slot], values[slot] = key, entries[key]
+    return keys, values
+
+
+def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each key in ``table``, and whether it is there."""
+    at = _slots(keys, len(table))
+    held = table[at]
+    known = held == keys
+    open_ = np.flatnonzero(~known & (held >= 0))
+    while len(open_):
+        at[open_] = (at[open_] + 1) % len(table)
+        held = table[at[open_]]
+        known[open_] = held == keys[open_]
+        open_ = open_[(held != keys[open_]) & (held >= 0)]
+    return at, known
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a SentencePiece BPE model.
 
@@ -73,10 +104,9 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         for c in piece:
             state = trie.setdefault(state << 21 | ord(c), len(trie) + 1)
         ends[state] = i
-    keys = np.array(sorted(trie), dtype=np.int64)
     piece_of = np.full(len(trie) + 1, -1)
     piece_of[list(ends)] = list(ends.values())
-    return Vocabulary(pieces, log_p, byte_ids, keys, np.array([trie[k] for k in keys.tolist()]), piece_of)
+    return Vocabulary(pieces, log_p, byte_ids, *_hash_table(trie), piece_of)
 
 
 @dataclass
@@ -88,7 +118,6 @@ class Lattice:
     to: np.ndarray  # the node an edge leads to, -1 at the end of the unit
     piece: np.ndarray  # -1: the character's bytes
     log_q: np.ndarray  # log-probability of the edge among all ways to go on
-    log_rest: np.ndarray  # log-probability of the other edges of its node, -inf for an only way out
     reach: np.ndarray  # running total of the probabilities of a node's edges, 1 at the last
     chars: np.ndarray
 
@@ -103,9 +132,7 @@ def build_lattice(units: list[str], vocabulary: Vocabulary) -> Lattice:
     sources, targets, found = [], [], []
     size = 0
     while len(places):
-        keys = state << 21 | chars[places + size]
-        at = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-        known = vocabulary.keys[at] == keys
+        at, known = _look_up(vocabulary.keys, state << 21 | chars[places + size])
         size += 1
         places, state = places[known], vocabulary.states[at[known]]
         piece = vocabulary.piece_of[state].astype(np.int32)
@@ -120,37 +147,49 @@ def build_lattice(units: list[str], vocabulary: Vocabulary) -> Lattice:
     spelled[sources[0]] = False
     bare = np.flatnonzero(spelled).astype(np.int32)
     # The longest piece of a node comes first: it is the likeliest, so a draw mostly ends there.
-    source = np.concatenate([*sources[::-1], bare])
-    target = np.concatenate([*targets[::-1], bare + 1])
-    piece = np.concatenate([*found[::-1], np.full(len(bare), -1, dtype=np.int32)])
+    levels = [*zip(sources[::-1], targets[::-1], found[::-1]), (bare, bare + 1, np.full(len(bare), -1, dtype=np.int32))]
+    counts = np.zeros(n, dtype=np.int64)
+    for places, _, _ in levels:
+        counts[places] += 1
+    first = np.concatenate([[0], np.cumsum(counts)])
+    free = first[:-1].copy()
+    source, target, piece = (np.empty(first[-1], dtype=np.int32) for _ in range(3))
+    for places, ends, pieces in levels:
+        at = free[places]
+        source[at], target[at], piece[at] = places, ends, pieces
+        free[places] += 1
+    log_p = vocabulary.log_p[piece]
     width = 1 + (chars[bare] >= 0x80) + (chars[bare] >= 0x800) + (chars[bare] >= 0x10000)
-    log_p = np.concatenate([vocabulary.log_p[p] for p in found[::-1]] + [width * vocabulary.log_p[vocabulary.byte_ids[0]]])
-    order = np.argsort(source, kind="stable")
-    source, target, piece, log_p = source[order], target[order], piece[order], log_p[order]
-    first = np.searchsorted(source, np.arange(n + 1))
+    log_p[first[bare + 1] - 1] = width * vocabulary.log_p[vocabulary.byte_ids[0]]
     # Log-probability of all ways from a node to the end of its unit, from the last character back.
     ways = np.zeros(n + 1)
     left = end - np.arange(n)
+    longest = int(left.max(initial=0))
     closing = target == end[source]
-    by_left = np.argsort(left, kind="stable")
-    bounds = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
-    total = log_p.copy()
+    by_left = np.argsort(left.astype(np.uint16) if longest < 1 << 16 else left, kind="stable")
+    bounds = np.cumsum(np.bincount(left, minlength=longest + 1))
+    counts = counts[by_left]
+    starts = np.concatenate([[0], np.cumsum(counts)])
+    edges = np.repeat(first[by_left] - starts[:-1], counts) + np.arange(len(source))
+    # Nothing follows the end of a unit: node n, with one way of probability 1.
+    following = np.where(closing, n, target)[edges]
+    sums = log_p[edges]
     for a, b in zip(bounds, bounds[1:]):
-        nodes = by_left[a:b]
-        counts = first[nodes + 1] - first[nodes]
-        starts = np.cumsum(counts) - counts
-        edges = np.repeat(first[nodes] - starts, counts) + np.arange(counts.sum())
-        total[edges] += np.where(closing[edges], 0, ways[target[edges]])
-        top = np.maximum.reduceat(total[edges], starts)
-        ways[nodes] = top + np.log(np.add.reduceat(np.exp(total[edges] - np.repeat(top, counts)), starts))
+        if a == b:
+            continue
+        here = sums[starts[a]:starts[b]]
+        here += ways[following[starts[a]:starts[b]]]
+        begins = starts[a:b] - starts[a]
+        top = np.maximum.reduceat(here, begins)
+        ways[by_left[a:b]] = top + np.log(np.add.reduceat(np.exp(here - np.repeat(top, counts[a:b])), begins))
+    total = np.empty(len(source))
+    total[edges] = sums
     log_q = np.minimum(total - ways[source], 0)
     running = np.cumsum(np.exp(log_q))
     before = np.r_[0, running][first[:-1]]
     reach = running - before[source]
     reach[first[1:] - 1] = 1
-    with np.errstate(divide="ignore"):
-        log_rest = np.where(log_q > -1e-14, -np.inf, np.log(-np.expm1(log_q))).astype(np.float32)
-    return Lattice(np.cumsum(lengths) - lengths, first, np.where(closing, -1, target), piece, log_q, log_rest, reach, chars)
+    return Lattice(np.cumsum(lengths) - lengths, first, np.where(closing, -1, target), piece, log_q, reach, chars)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -200,16 +239,25 @@ class _Path:
     rest: np.ndarray  # perturbed values of the sets split off at each own step
 
 
-def _split_off(lattice: Lattice, path: _Path, key: np.ndarray) -> None:
-    """Draw the values of the sets that the path passes by: Gumbel values below the path's own."""
-    own, steps = path.log_q[path.start:], path.edges[path.start:]
-    left = lattice.log_rest[steps]
-    if path.passed and len(own):
-        others = 1 - np.exp(lattice.log_q[[*path.passed, steps[0]]]).sum()
-        left[0] = np.log(others) if others > 1e-12 else -np.inf
-    phi = path.log_q[:path.start].sum() + np.cumsum(own) - own + left
-    uniform = _uniform(key + np.arange(path.start, len(path.edges), dtype=np.uint64) * _ODD, 7)
-    path.rest = phi - np.log(np.exp(phi - path.value) - np.log(uniform))
+def _split_off(lattice: Lattice, paths: list[_Path], keys: np.ndarray) -> None:
+    """Draw the values of the sets that each path passes by: Gumbel values below the path's own."""
+    own = np.concatenate([p.log_q[p.start:] for p in paths])
+    with np.errstate(divide="ignore"):
+        # Log-probability of the other edges of each node, -inf for an only way out.
+        phi = np.where(own > -1e-14, -np.inf, np.log(-np.expm1(own))).astype(np.float32).astype(np.float64)
+    sizes = np.array([len(p.edges) - p.start for p in paths])
+    ends = np.cumsum(sizes)
+    for path, a, b in zip(paths, ends - sizes, ends):
+        if path.passed and a < b:
+            others = 1 - np.exp(lattice.log_q[[*path.passed, path.edges[path.start]]]).sum()
+            phi[a] = np.float32(np.log(others)) if others > 1e-12 else -np.inf
+        phi[a:b] += path.log_q[:path.start].sum() + np.cumsum(own[a:b]) - own[a:b]
+    place = np.arange(len(own)) + np.repeat([p.start for p in paths] - (ends - sizes), sizes)
+    with np.errstate(over="ignore"):
+        uniform = _uniform(np.repeat(keys, sizes) + place.astype(np.uint64) * _ODD, 7)
+    rest = phi - np.log(np.exp(phi - np.repeat([p.value for p in paths], sizes)) - np.log(uniform))
+    for path, a, b in zip(paths, ends - sizes, ends):
+        path.rest = rest[a:b]
 
 
 def _units(text: str) -> list[str]:
@@ -245,52 +293,59 @@ def sample_segmentations(texts: list[str], keys: np.ndarray, vocabulary: Vocabul
         paths: dict[int, list[_Path]] = {i: [] for i in rows}
         # The start of each next path: kept steps of an earlier path, then one forced edge.
         begin: dict[int, tuple | None] = {i: None for i in rows}
+        # The value of the best set not drawn from yet; texts without one have no further segmentation.
+        bounds: dict[int, float] = {}
         for draw in range(k):
-            nodes, unit_keys, spans, at = [], [], {}, 0
+            if not begin:
+                break
+            nodes = []
             for i, fork in begin.items():
                 mine = lattice.unit_start[codes[starts[i]:ends[i]]]
                 if fork:
                     _, _, _, unit, edge = fork
                     mine = mine[unit:].copy()
                     mine[0] = lattice.to[edge]
-                with np.errstate(over="ignore"):
-                    key = _mixed(roots[i:i + 1] + np.uint64(draw) * np.uint64(0xD1B54A32D192ED03))
-                    unit_keys.append(_mixed(key + np.arange(len(mine), dtype=np.uint64) * _ODD))
                 nodes.append(mine)
-                spans[i] = (at, at + len(mine), key)
-                at += len(mine)
-            if not nodes:
-                break
-            edges, owners = _walk(lattice, np.concatenate(nodes), np.concatenate(unit_keys))
-            following: dict[int, tuple | None] = {}
-            for i, fork in begin.items():
-                a, b, key = spans[i]
-                lo, hi = np.searchsorted(owners, [a, b])
-                path_edges, path_units = edges[lo:hi], owners[lo:hi] - a
+            sizes = np.array([len(mine) for mine in nodes])
+            offsets = np.cumsum(sizes) - sizes
+            with np.errstate(over="ignore"):
+                draw_keys = _mixed(roots[list(begin)] + np.uint64(draw) * np.uint64(0xD1B54A32D192ED03))
+                place = np.arange(sizes.sum()) - np.repeat(offsets, sizes)
+                unit_keys = _mixed(np.repeat(draw_keys, sizes) + place.astype(np.uint64) * _ODD)
+            edges, owners = _walk(lattice, np.concatenate(nodes), unit_keys)
+            cuts = np.searchsorted(owners, [*offsets, sizes.sum()])
+            values = -np.log(-np.log(_uniform(draw_keys, 3)))
+            for (i, fork), value, offset, lo, hi in zip(begin.items(), values.tolist(), offsets, cuts, cuts[1:]):
+                path_edges, path_units, step, passed = edges[lo:hi], owners[lo:hi] - offset, 0, []
                 if fork:
                     parent, step, value, unit, edge = fork
                     path_edges = np.concatenate([parent.edges[:step], [edge], path_edges])
                     path_units = np.concatenate([parent.units[:step], [unit], path_units + unit])
                     passed = [int(parent.edges[step])] + (parent.passed if step == parent.start else [])
-                    path = _Path(path_edges, path_units, lattice.log_q[path_edges], value, step, passed, np.array([]))
                     parent.rest[step - parent.start] = -np.inf
-                else:
-                    value = float(-np.log(-np.log(_uniform(key, 3)))[0])
-                    path = _Path(path_edges, path_units, lattice.log_q[path_edges], value, 0, [], np.array([]))
-                _split_off(lattice, path, key)
-                paths[i].append(path)
-                best = max(paths[i], key=lambda p: p.rest.max(initial=-np.inf))
-                if best.rest.max(initial=-np.inf) > -np.inf:
-                    step = best.start + int(best.rest.argmax())
-                    barred = {int(best.edges[step])} | (set(best.passed) if step == best.start else set())
-                    node = int(np.searchsorted(lattice.first, best.edges[step], "right")) - 1
-                    open_ = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in barred]
-                    weight = np.cumsum(np.exp(lattice.log_q[open_]))
-                    pick = int(np.searchsorted(weight, float(_uniform(key, 5)[0]) * weight[-1], "right"))
-                    following[i] = (best, step, float(best.rest.max()), int(best.units[step]), open_[min(pick, len(open_) - 1)])
+                paths[i].append(_Path(path_edges, path_units, lattice.log_q[path_edges], value, step, passed, np.array([])))
+            _split_off(lattice, [paths[i][-1] for i in begin], draw_keys)
+            following: dict[int, tuple | None] = {}
+            bounds = {}
+            for i, chance in zip(begin, _uniform(draw_keys, 5).tolist()):
+                tops = [p.rest.max(initial=-np.inf) for p in paths[i]]
+                bound = max(tops)
+                if bound == -np.inf:
+                    continue
+                bounds[i] = float(bound)
+                if draw + 1 == k:
+                    continue
+                best = paths[i][tops.index(bound)]
+                step = best.start + int(best.rest.argmax())
+                barred = {int(best.edges[step])} | (set(best.passed) if step == best.start else set())
+                node = int(np.searchsorted(lattice.first, best.edges[step], "right")) - 1
+                open_ = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in barred]
+                weight = np.cumsum(np.exp(lattice.log_q[open_]))
+                pick = int(np.searchsorted(weight, chance * weight[-1], "right"))
+                following[i] = (best, step, bounds[i], int(best.units[step]), open_[min(pick, len(open_) - 1)])
             begin = following
         for i in rows:
-            bound = begin[i][2] if i in begin and begin[i] else -np.inf
+            bound = bounds.get(i, -np.inf)
             yield [(_ids(lattice, vocabulary, p.edges), float(p.log_q.sum()),
                     float(-np.expm1(-np.exp(min(p.log_q.sum() - bound, 50)))) if bound > -np.inf else 1.0) for p in paths[i]]
 
@@ -300,12 +355,13 @@ def _ids(lattice: Lattice, vocabulary: Vocabulary, edges: np.ndarray) -> np.ndar
     bare = np.flatnonzero(ids < 0)
     if not len(bare):
         return ids
-    nodes = np.searchsorted(lattice.first, edges[bare], "right") - 1
-    parts, last = [], 0
-    for at, node in zip(bare, nodes):
-        parts += [ids[last:at], vocabulary.byte_ids[list(chr(lattice.chars[node]).encode("utf-8", "replace"))]]
-        last = at + 1
-    return np.concatenate([*parts, ids[last:]])
+    chars = lattice.chars[np.searchsorted(lattice.first, edges[bare], "right") - 1]
+    sizes = np.ones(len(ids), dtype=np.int64)
+    sizes[bare] += (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+    out = np.repeat(ids, sizes)
+    spelled = chars.astype("<u4").tobytes().decode("utf-32-le").encode("utf-8")
+    out[out < 0] = vocabulary.byte_ids[np.frombuffer(spelled, dtype=np.uint8)]
+    return out
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0, id_col: str = "doc_id",

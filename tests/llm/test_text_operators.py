@@ -384,6 +384,22 @@ def test_segmentations_decode_to_their_text(odd_docs, no_docs, model_file):
     assert segmentations.sampled_segmentations(no_docs, model_file).count() == 0
 
 
+def test_crowded_hash_table_finds_every_key():
+    rng = random.Random(5)
+    entries = {rng.randrange(1 << 40): i for i in range(5000)}
+    keys, values = segmentations._hash_table(entries)
+    slots, known = segmentations._look_up(keys, np.array([*entries, *range(1 << 40, (1 << 40) + 5000)]))
+    assert known.tolist() == [True] * len(entries) + [False] * 5000
+    assert values[slots[known]].tolist() == list(entries.values())
+
+
+def test_characters_without_a_piece_are_spelled_in_bytes(model_file):
+    vocabulary = segmentations.load_vocabulary(model_file)
+    text = "a\u00ff\u4e9c b\U0001f9ff\U00010348c \x01"
+    for (found,) in segmentations.sample_segmentations([text] * 3, np.arange(3), vocabulary, k=1):
+        assert segmentations.decode_ids(found[0].tolist(), vocabulary) == text
+
+
 def test_samples_follow_the_exact_distribution(model_file):
     vocabulary, n = segmentations.load_vocabulary(model_file), 20_000
     (every,) = segmentations.sample_segmentations(["hey"], np.arange(1), vocabulary, 50)
