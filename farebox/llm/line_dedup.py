@@ -12,10 +12,13 @@ group of lines the first occurrence stays, in order of document id and line.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,20 +212,46 @@ def _run_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
                  for bins, size in ((points & np.uint32(255), 256), (runs, 2048)))
 
 
-def link_similar(texts: list[str], sides: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def _pairs_to_compare(sides: np.ndarray, earlier: list[list[int]]) -> dict[int, np.ndarray]:
+    """For each text, the texts before it that it is compared with; texts without any are left out.
+
+    Texts of the same side are not compared, unless all are of one side. Nor
+    are texts that meet in a group of ``earlier`` as well: that group compares them.
+    """
+    holders: dict[int, list[int]] = {}
+    for place, groups in enumerate(earlier):
+        for g in groups:
+            holders.setdefault(g, []).append(place)
+    one_side = (sides == sides[0]).all()
+    found = {}
+    for y in range(1, len(sides)):
+        open_ = np.ones(y, dtype=bool) if one_side else sides[:y] != sides[y]
+        for g in earlier[y]:
+            known = holders[g]
+            open_[known[:bisect_left(known, y)]] = False
+        if open_.any():
+            found[y] = np.flatnonzero(open_)
+    return found
+
+
+def link_similar(texts: list[str], sides: np.ndarray, similarity: float,
+                 earlier: list[list[int]] | None = None) -> list[tuple[int, int]]:
     """Pairs of places in ``texts`` that connect all texts which are similar enough.
 
-    Texts of the same side are not compared, unless all are of one side. Every
-    edit changes one character and three runs of three characters at most, so
-    texts whose counts differ by more are passed over without computing the
-    distance.
+    Texts of the same side are not compared, unless all are of one side.
+    ``earlier`` names for each text the other groups that come before this one;
+    texts that meet there are not compared again. Every edit changes one
+    character and three runs of three characters at most, so texts whose counts
+    differ by more are passed over without computing the distance.
     """
+    to_compare = _pairs_to_compare(sides, earlier or [[]] * len(texts))
+    if not to_compare:
+        return []
     letters, runs = (np.array(counts) for counts in zip(*map(_run_counts, texts)))
     lengths = np.array([len(t) for t in texts])
-    one_side = (sides == sides[0]).all()
     group, found = np.arange(len(texts)), []
-    for y in range(1, len(texts)):
-        left = np.arange(y) if one_side else np.flatnonzero(sides[:y] != sides[y])
+    for y, left in to_compare.items():
+        left = left[group[left] != group[y]]
         for counts, changed in ((letters, 2), (runs, 6)):
             apart = np.abs(counts[left] - counts[y]).sum(axis=1, dtype=np.int64) + np.abs(lengths[left] - lengths[y])
             left = left[apart <= changed * (1 - similarity) * np.maximum(lengths[left], lengths[y]) + 1e-6]
@@ -274,47 +303,69 @@ def _texts_of(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(find, "hash bigint, text string").groupBy("hash").agg(F.first("text").alias("text"))
 
 
+def _keys_in(distinct: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(hash, block) of the lines in ``distinct``, without most blocks that are not in ``blocks``.
+
+    Few blocks are shared, so the others are dropped before they are shuffled.
+    """
+    bitmap = distinct.sparkSession.sparkContext.broadcast(hash_filter(blocks, "block"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["blocks"].flatten()
+            known = pa.array(passes(bitmap.value, block.to_numpy().view(np.uint64)))
+            line = batch["hash"].take(pc.list_parent_indices(batch["blocks"]))
+            yield pa.RecordBatch.from_arrays([line.filter(known), block.filter(known)], ["hash", "block"])
+
+    return distinct.select("hash", F.array_distinct("blocks").alias("blocks")).mapInArrow(find, "hash bigint, block bigint")
+
+
 def _similar_lines(distinct: DataFrame, docs: DataFrame, similarity: float, chunk: int) -> DataFrame:
     """Links (a, b) that connect all lines which share a block and are similar enough.
 
-    Blocks that the very same lines share are compared once. Lines that share
-    a block are dealt into chunks of about ``chunk`` lines, and each pair of
-    chunks is compared by itself. A task therefore holds two chunks at most,
-    and reports only links that join lines it had not joined yet.
+    Blocks that the very same lines share are compared once, and lines that
+    share several blocks only in the lowest of them. Lines that share a block
+    are dealt into chunks of about ``chunk`` lines, and each pair of chunks is
+    compared by itself. A task therefore holds two chunks at most, and reports
+    only links that join lines it had not joined yet.
     """
     keys = distinct.select("hash", F.explode(F.array_distinct("blocks")).alias("block"))
     sharing = keys.groupBy("block").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("hash")).alias("who"), F.min("hash").alias("least")).where("n > 1")
-    sizes = sharing.groupBy("n", "who", "least").agg(F.min("block").alias("block")).select("block", "n")
-    shared = cut_lineage(keys.join(sizes, "block").withColumn("chunks", F.ceil(F.col("n") / chunk).cast("int")))
+    sizes = cut_lineage(sharing.groupBy("n", "who", "least").agg(F.min("block").alias("block")).select("block", "n"))
+    shared = _keys_in(distinct, sizes).join(sizes, "block")
+    # A line has a dozen blocks at most.
+    places = F.collect_list(F.struct("block", F.ceil(F.col("n") / chunk).cast("int").alias("chunks")))
+    placed = cut_lineage(shared.groupBy("hash").agg(places.alias("places")))
     own = F.pmod(F.xxhash64("hash"), F.col("chunks")).cast("int")
-    pairs = shared.withColumn("own", own).withColumn(
+    pairs = placed.join(_texts_of(docs, placed.select("hash")), "hash").select(
+        "hash", "text", F.col("places.block").alias("blocks"), F.inline("places")).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "hash")
+        "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "hash", "text", "blocks")
     task = ["block", "i", "j"]
-    texts = _texts_of(docs, shared.select("hash"))
     # Comparing takes long for the size of its rows, so the number of tasks is fixed, not left to their size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pairs.join(texts, "hash").repartition(tasks, *task).sortWithinPartitions(*task, "hash")
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, members = None, []
+    dealt = pairs.repartition(tasks, *task).sortWithinPartitions(*task, "hash")
 
-        def links() -> pd.DataFrame:
-            sides, hashes, texts = zip(*members)
-            found = [(hashes[x], hashes[y]) for x, y in link_similar(list(texts), np.array(sides), similarity)]
-            return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+    def links(block: int, members: list[tuple]) -> list[tuple[int, int]]:
+        sides, hashes, texts, blocks = zip(*members)
+        earlier = [[b for b in some if b < block] for some in blocks]
+        return [(hashes[x], hashes[y]) for x, y in link_similar(list(texts), np.array(sides), similarity, earlier)]
 
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Most groups give a link or none, so the links of many groups are handed on together.
+        current, members, found = None, [], []
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                key = (row.block, row.i, row.j)
-                if key != current:
+            for block, i, j, *line in zip(*(batch[c].tolist() for c in ("block", "i", "j", "own", "hash", "text", "blocks"))):
+                if (block, i, j) != current:
                     if len(members) > 1:
-                        yield links()
-                    current, members = key, []
-                members.append((row.own, row.hash, row.text))
+                        found += links(current[0], members)
+                    current, members = (block, i, j), []
+                members.append(line)
+            yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+            found = []
         if len(members) > 1:
-            yield links()
+            yield pd.DataFrame(links(current[0], members), columns=["a", "b"]).astype("int64")
 
     return dealt.mapInPandas(verify, "a bigint, b bigint")
 

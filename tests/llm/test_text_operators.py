@@ -191,6 +191,15 @@ def test_texts_of_other_letters_need_no_distance(monkeypatch):
     assert line_dedup.link_similar(texts, np.zeros(2), 0.8) == []
 
 
+def test_texts_that_meet_twice_are_compared_once():
+    base = prose(3, 60)
+    texts = [f"{base} {word}" for word in ("one", "two", "three")]
+    # The first two also meet in group 7, which compares them.
+    assert line_dedup.link_similar(texts, np.zeros(3), 0.8, [[7], [7], []]) == [(0, 2), (1, 2)]
+    assert line_dedup.link_similar(texts[:2], np.zeros(2), 0.8, [[7], [7, 8]]) == []
+    assert line_dedup.link_similar(texts[:2], np.zeros(2), 0.8, [[7], [8]]) == [(0, 1)]
+
+
 def test_comparisons_are_spread_over_all_tasks(spark):
     # Few bytes may take long to compare, so small partitions stay apart.
     docs = spark.createDataFrame([(i, f"the quick brown fox jumps over {i * 'very '}lazy dogs") for i in range(9)], "doc_id long, text string")
