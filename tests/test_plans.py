@@ -72,6 +72,12 @@ def test_feed_is_shuffled_once_before_it_is_judged(spark, small):
     assert "Exchange hashpartitioning(email" not in plan
 
 
+def test_feed_goes_to_python_once(spark, small):
+    # Recognising riders and deciding slots share one pass, so the sorted rows reach it straight from Spark.
+    t = load_tables(spark, small, ["journey", "rider", "station"])
+    assert "MapInArrow" not in _plan(_stateless(t["journey"].withColumn("pre", F.lit(False)), t["rider"], t["station"]))
+
+
 def test_rows_are_shuffled_once_to_number_them(spark):
     numbered = consecutive_ids(spark.range(100).selectExpr("id % 7 as a", "id as k"), ["a", "k"], 1, "n")
     assert "row_number" not in _plan(numbered)
