@@ -78,6 +78,14 @@ def test_feed_goes_to_python_once(spark, small):
     assert "MapInArrow" not in _plan(_stateless(t["journey"].withColumn("pre", F.lit(False)), t["rider"], t["station"]))
 
 
+def test_prefix_figures_are_not_shuffled(spark, small):
+    t = load_tables(spark, small)
+    spans, _ = B.priced_spans(t["journey"], t["rider"], t["station"], t["fare_zone"], t["subscription"], t["offer"], None)
+    joins = [line for line in spans._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    # From the top: the four joins to the prefix figures, then the one to the subscriptions.
+    assert [any(f"_{k}_z" in line for k in ("lo", "hi", "f", "t")) for line in joins[:5]] == [True] * 4 + [False]
+
+
 def test_rows_are_shuffled_once_to_number_them(spark):
     numbered = consecutive_ids(spark.range(100).selectExpr("id % 7 as a", "id as k"), ["a", "k"], 1, "n")
     assert "row_number" not in _plan(numbered)
